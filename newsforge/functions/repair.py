@@ -7,6 +7,10 @@ way an HTML5 parser would for the markup news sites use (implied end tags for
 re-opened formatting elements, implied ``html``/``head``/``body``) and writes it
 back as XML.
 
+Text is escaped so that ``<`` and ``>`` only ever appear as markup, and the only
+entities written into text are ``&amp;``, ``&lt;``, ``&gt;`` and ``&#13;``;
+``select.text_nodes`` relies on this to read text nodes without parsing.
+
 Every element is stamped with a fixed-width ``_p="start,length"`` attribute:
 the code-point offset and length of the element inside the returned string.
 ``fragments`` uses it to cut matched elements out of a page with ``substring``,
@@ -52,9 +56,9 @@ _NAME_OK = re.compile(r"^[A-Za-z_][A-Za-z0-9_.\-]*$")
 # Characters XML 1.0 does not allow in a document.
 _XML_BAD = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff\ud800-\udfff]")
 _TEXT_ESC = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_ATTR_ESC = {"&": "&amp;", "<": "&lt;", '"': "&quot;", "\r": "&#13;", "\n": "&#10;", "\t": "&#9;"}
+_ATTR_ESC = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\r": "&#13;", "\n": "&#10;", "\t": "&#9;"}
 _TEXT_RE = re.compile("[&<>\r]")
-_ATTR_RE = re.compile('[&<"\r\n\t]')
+_ATTR_RE = re.compile('[&<>"\r\n\t]')
 
 
 class _Comment:

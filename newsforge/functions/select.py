@@ -58,23 +58,49 @@ def _positions(xml: Column, path: str) -> Column:
     return F.xpath(xml, _lit_path(f"({path})/@{POS_ATTR}"))
 
 
-def _root_start(xml: Column) -> Column:
-    return F.substring_index(F.get(F.xpath(xml, F.lit(f"/*/@{POS_ATTR}")), 0), ",", 1).cast("long")
+def _cut(xml: Column, positions: Column, base: Column) -> Column:
+    return F.transform(
+        positions,
+        lambda p: F.substring(
+            xml,
+            (F.substring_index(p, ",", 1).cast("long") - base + 1).cast("int"),
+            F.substring_index(p, ",", -1).cast("int"),
+        ),
+    )
 
 
 def fragments(xml: Column, path: str) -> Column:
-    """Markup of every element ``path`` matches, in document order.
+    """Markup of every element ``path`` matches in a repaired page, in document order.
 
-    Works on a whole page or on a fragment cut from one: positions are taken
-    relative to the root element of ``xml``.
+    The page's root element starts at offset 0, so each match is cut out with
+    one ``substring``; the page is parsed once per call, not once per match.
     """
-    base = _root_start(xml)
+    return _cut(xml, _positions(xml, path), F.lit(0))
+
+
+def sub_fragments(frag: Column, path: str) -> Column:
+    """``fragments`` inside a fragment: positions are taken relative to its root element.
+
+    The root offset is read once and bound with a one-element ``transform``.
+    """
+    root = F.substring_index(F.get(F.xpath(frag, F.lit(f"/*/@{POS_ATTR}")), 0), ",", 1).cast("long")
+    return F.get(F.transform(F.array(root), lambda base: _cut(frag, _positions(frag, path), base)), 0)
+
+
+def text_nodes(frag: Column) -> Column:
+    """All descendant text nodes of a repaired fragment, in document order, without parsing it.
+
+    In repaired XML ``<`` and ``>`` occur only as markup, so text nodes are
+    exactly the non-empty runs between ``>`` and ``<``; comments (``<!---->``)
+    split them as in the document tree. Entities are decoded afterwards.
+    """
+    runs = F.filter(F.regexp_extract_all(frag, F.lit(">([^<]+)<"), F.lit(1)), lambda t: t != "")
     return F.transform(
-        _positions(xml, path),
-        lambda p: F.substring(
-            xml,
-            (F.substring_index(p, ",", 1).cast("long") - base + 1).cast("int"),
-            F.substring_index(p, ",", -1).cast("int"),
+        runs,
+        lambda t: F.replace(
+            F.replace(F.replace(F.replace(t, F.lit("&lt;"), F.lit("<")), F.lit("&gt;"), F.lit(">")), F.lit("&#13;"), F.lit("\r")),
+            F.lit("&amp;"),
+            F.lit("&"),
         ),
     )
 
@@ -93,7 +119,7 @@ def card_nodes(frag: Column, path: str) -> Column:
 
 def block_nodes(frag: Column) -> Column:
     """All descendant text nodes of a fragment's root element."""
-    return nodes(frag, "/*//text()")
+    return text_nodes(frag)
 
 
 def blocks(xml: Column, path: str) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from newsforge.functions.select import first, nodes, repair_column
 from newsforge.operators.attempts import is_ok
+from newsforge.operators.stages import spread
 from newsforge.plans.listing import broadcast_if_small, next_link_starts, planned_requests
 from newsforge.profiles import (
     ARTICLE_SCHEMA,
@@ -99,7 +100,7 @@ def extract_captures(tables: CrawlTables, profiles: list[SiteProfile], with_mark
     match_url = F.when(F.col("site").isin(*next_sites), F.substring_index("request_url", "?", 1)).otherwise(
         F.col("request_url")
     )
-    log = log.withColumn("match_url", match_url)
+    log = spread(log).withColumn("match_url", match_url)
     targets = broadcast_if_small(listing_targets(tables, profiles))
     tagged = log.join(
         targets,

@@ -32,6 +32,8 @@ from newsforge.functions.select import (
     nodes,
     nth,
     strip_positions,
+    sub_fragments,
+    text_nodes,
 )
 
 CARD_FIELDS = [
@@ -93,7 +95,7 @@ class Listing:
 
 
 def card_text(frag: Column) -> Column:
-    return T.text_raw(card_nodes(frag, ".//text()"))
+    return T.text_raw(text_nodes(frag))
 
 
 def cards_of(path: str, fields: Callable[[Column, Listing], dict], extra: dict | None = None):
@@ -534,7 +536,7 @@ UNICEF_FALLBACK = '//div[@class="file-block--text body1"]//p//text()'
 
 def _unicef_fields(f: Column, page: Listing) -> dict:
     teaser = first_node(f, './/div[@class="list-description grey_darker text-small"]/text()')
-    date_markup = first(fragments(f, './/span[@class="note list-date grey-dark"]'.replace(".//", "/*//", 1)))
+    date_markup = first(sub_fragments(f, '/*//span[@class="note list-date grey-dark"]'))
     title = first_node(f, "./a/@title")
     return dict(
         title=title,
