@@ -132,7 +132,9 @@ def extract_captures(tables: CrawlTables, profiles: list[SiteProfile], with_mark
         F.when(F.col("is_listing") & F.col("site").isin(*next_sites), first(nodes(F.col("xml"), UNHABITAT_NEXT))).alias(
             "next_href"
         ),
-        art.alias("article"),
+        # Article captures are the ones a listing linked to (non-NULL referer); listing
+        # pages themselves are not reduced to an article unless a listing linked them.
+        F.when(~F.col("is_listing") | F.col("referer").isNotNull(), art).alias("article"),
     ]
     if with_markup:
         cols.append("xml")
@@ -144,3 +146,30 @@ def settle(captures: DataFrame, keys=REQUEST_KEY) -> DataFrame:
     value_cols = [c for c in captures.columns if c not in keys]
     best = F.max_by(F.struct(*value_cols), F.struct("attempt", "attempt_id")).alias("best")
     return captures.groupBy(*keys).agg(best).select(*keys, "best.*")
+
+
+def article_pages(fetch_log: DataFrame, sites=None) -> DataFrame:
+    """Every 2xx capture a listing linked to (non-NULL referer), opened and repaired into XML.
+
+    Columns ``attempt_id, crawl_id, site, request_url, xml``. Repeated
+    deliveries are still present and the captures are not settled yet: callers
+    reduce ``xml`` to small values first and then apply ``keep_settled``, so no
+    page crosses a shuffle.
+    """
+    log = fetch_log.where(is_ok(F.col("status")) & F.col("referer").isNotNull())
+    if sites is not None:
+        log = log.where(F.col("site").isin(*sites))
+    log = spread(log.select("attempt_id", "crawl_id", "site", "request_url", "method", "body"))
+    return log.select(
+        "attempt_id",
+        "crawl_id",
+        "site",
+        "request_url",
+        repair_column(page_html(F.col("site"), F.col("method"), F.col("body"))).alias("xml"),
+    )
+
+
+def keep_settled(df: DataFrame, settled: DataFrame) -> DataFrame:
+    """Rows whose ``attempt_id`` is the settled capture of its request, each attempt once."""
+    ok = settled.where(F.col("ok_attempt_id").isNotNull()).select(F.col("ok_attempt_id").alias("attempt_id"))
+    return df.join(ok, "attempt_id", "left_semi").dropDuplicates(["attempt_id"])

@@ -66,8 +66,9 @@ class NewsJob:
 
     tables: CrawlTables
     profiles: list[SiteProfile]
-    # Extracted captures, computed once per job and kept in the checkpoint folder.
+    # Extracted captures and card outcomes, computed once per job and kept in the checkpoint folder.
     _captures: DataFrame | None = field(default=None, init=False, repr=False)
+    _outcomes: DataFrame | None = field(default=None, init=False, repr=False)
 
     @classmethod
     def for_sites(cls, tables: CrawlTables, *sites: str) -> "NewsJob":
@@ -86,6 +87,21 @@ class NewsJob:
             self._captures = materialize(extract_captures(self.tables, self.profiles), "captures")
         return self._captures
 
+    def settled_captures(self) -> DataFrame:
+        """The settled capture of every request, listing or article: one row per request."""
+        return settle(self.captures())
+
+    def stored_outcomes(self) -> DataFrame:
+        """``outcomes`` computed once into the checkpoint folder; every result table reads it."""
+        if self._outcomes is None:
+            self._outcomes = materialize(self.outcomes(), "outcomes")
+        return self._outcomes
+
+    def explode_pages(self) -> DataFrame:
+        """Cards of every settled listing capture a crawl planned or reached, chains not cut."""
+        settled = self.settled() if any(x.paging != "plan" for x in self.profiles) else None
+        return self.card_rows(self.listing_pages(self.listing_captures(), settled, chain=False))
+
     def crawls(self) -> DataFrame:
         sites = [p.site for p in self.profiles]
         return self.tables.crawl_runs.where(F.col("site").isin(*sites))
@@ -115,8 +131,14 @@ class NewsJob:
         )
         return follow_next_links(self.crawls(), self.tables.listing_plans, requests, sites=next_sites)
 
-    def listing_pages(self, listing: DataFrame | None = None, settled: DataFrame | None = None) -> DataFrame:
-        """Listing captures each crawl uses, by its site's paging rule, with ``page_seq``."""
+    def listing_pages(
+        self, listing: DataFrame | None = None, settled: DataFrame | None = None, chain: bool = True
+    ) -> DataFrame:
+        """Listing captures each crawl uses, by its site's paging rule, with ``page_seq``.
+
+        With ``chain=False`` the pages of chained sites are not cut at the first
+        missing page: every settled capture of a planned page is returned.
+        """
         listing = listing if listing is not None else self.listing_captures()
         crawls = self.crawls().select(
             "crawl_id", F.col("section").alias("crawl_section"), "time_zone", "started_at"
@@ -130,7 +152,11 @@ class NewsJob:
         out = plain
         if chain_sites or next_sites:
             settled = settled if settled is not None else self.settled()
-        if chain_sites:
+        if chain_sites and not chain:
+            out = out.unionByName(
+                pages.where(F.col("site").isin(*chain_sites)).withColumn("page_seq", F.col("plan_page_seq"))
+            )
+        elif chain_sites:
             chain = take_page_chain(self.crawls(), self.tables.listing_plans, settled, chain_sites).select(
                 "crawl_id", "page_seq", F.col("ok_attempt_id").alias("attempt_id")
             )
@@ -220,7 +246,15 @@ class NewsJob:
         art_sites = _sites(p, lambda x: x.article is not None)
         if art_sites:
             arts = self.articles(caps)
-            wants = F.col("listing_reason").isNull() & F.col("site").isin(*art_sites)
+            # Every card that survives the link checks looks for its article, even one
+            # that is rejected later for its date: the join is a property of the link.
+            wants = (
+                F.col("site").isin(*art_sites)
+                & F.col("url").isNotNull()
+                & F.col("onsite")
+                & F.col("allowed")
+                & ~F.col("duplicate")
+            )
             cards = cards.withColumn("_join_url", F.when(wants, F.col("norm_url")))
             joined = cards.join(
                 arts.withColumnRenamed("norm_url", "_join_url"), ["crawl_id", "_join_url"], "left"
@@ -291,6 +325,13 @@ class NewsJob:
             F.col("url").alias("card_url"),
             "article_final_url",
             "article",
+            "card",
+            "href",
+            "norm_url",
+            "onsite",
+            "allowed",
+            "duplicate",
+            "page_url",
         ).withColumn("issue_date", to_issue_date(F.col("issueTime")))
 
     # -- results ---------------------------------------------------------------------------------------
@@ -305,7 +346,7 @@ class NewsJob:
         )
 
     def news(self) -> DataFrame:
-        return self.news_of(self.outcomes())
+        return self.news_of(self.stored_outcomes())
 
     def rejects(self) -> DataFrame:
-        return self.rejects_of(self.outcomes())
+        return self.rejects_of(self.stored_outcomes())

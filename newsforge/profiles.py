@@ -549,6 +549,11 @@ def _unicef_fields(f: Column, page: Listing) -> dict:
     )
 
 
+def unicef_choice(xml: Column) -> Column:
+    """'primary' when the main body selector yields any node (whitespace-only included), else 'fallback'."""
+    return F.when(F.size(nodes(xml, UNICEF_PRIMARY)) > 0, F.lit("primary")).otherwise(F.lit("fallback"))
+
+
 def _unicef_article(xml: Column) -> Column:
     primary = nodes(xml, UNICEF_PRIMARY)
     has_primary = F.size(primary) > 0

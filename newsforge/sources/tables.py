@@ -50,22 +50,16 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors (needed by the Arrow UDFs) once per session."""
-    sc = spark.sparkContext
-    if sc.getLocalProperty("newsforge.shipped") == "1" or getattr(sc, "_newsforge_shipped", False):
-        return
-    import newsforge
+    """Make this package's Arrow UDFs runnable on executors that do not have it installed.
 
-    if sc.master.startswith("local"):
-        sc._newsforge_shipped = True
-        return
-    import shutil
-    import tempfile
+    The package is registered with Spark's function serializer to be sent by
+    value, so each task receives the code it needs with the task itself; no
+    archive has to be built or copied to the cluster.
+    """
+    import newsforge
+    from pyspark import cloudpickle
 
-    root = os.path.dirname(os.path.dirname(os.path.abspath(newsforge.__file__)))
-    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="newsforge-"), "newsforge"), "zip", root, "newsforge")
-    sc.addPyFile(archive)
-    sc._newsforge_shipped = True
+    cloudpickle.register_pickle_by_value(newsforge)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
