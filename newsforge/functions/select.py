@@ -16,11 +16,12 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from newsforge.functions.repair import POS_ATTR, repair_html
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _repair_batch(html: pd.Series) -> pd.Series:
     return html.map(repair_html, na_action="ignore")
 

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # RFC 3986 appendix B: scheme, authority, path, query, fragment.
 _URL_RE = r"^(([^:/?#]+):)?(//([^/?#]*))?([^?#]*)(\?([^#]*))?(#(.*))?$"
@@ -102,7 +103,7 @@ def request_key(method: Column, variant: Column, form_body: Column, url: Column)
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _resolve(base: pd.Series, href: pd.Series) -> pd.Series:
     out = []
     for b, h in zip(base, href):
