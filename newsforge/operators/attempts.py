@@ -59,3 +59,31 @@ def settle_attempts(fetch_log: DataFrame, retry_codes=RETRY_CODES, max_attempts:
         outcome.alias("outcome"),
         "ok_attempt_id",
     )
+
+
+# Fetch outcomes restated in DuckDB SQL over a ``fetch_log`` view, as an independent statement of the rule.
+SETTLE_ATTEMPTS_SQL = """
+WITH a AS (
+  SELECT DISTINCT attempt_id, crawl_id, site, request_url, method, form_body, variant, attempt, status FROM fetch_log
+), r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY crawl_id, request_url, method, form_body, variant
+                       ORDER BY attempt DESC, attempt_id DESC) AS rn_last,
+    row_number() OVER (PARTITION BY crawl_id, request_url, method, form_body, variant
+                       ORDER BY coalesce(status BETWEEN 200 AND 299, false) DESC, attempt DESC, attempt_id DESC) AS rn_ok
+  FROM a
+), g AS (
+  SELECT crawl_id, any_value(site) AS site, request_url, method, form_body, variant,
+    CAST(count(*) AS INTEGER) AS attempts,
+    max(CASE WHEN rn_last = 1 THEN status END) AS last_status,
+    bool_or(coalesce(status BETWEEN 200 AND 299, false)) AS any_ok,
+    max(CASE WHEN rn_ok = 1 AND status BETWEEN 200 AND 299 THEN attempt_id END) AS ok_attempt_id
+  FROM r GROUP BY crawl_id, request_url, method, form_body, variant
+)
+SELECT crawl_id, site, request_url, method, form_body, variant, attempts, last_status,
+  CASE WHEN any_ok THEN 'ok'
+       WHEN (last_status IS NULL OR last_status IN (400, 403, 404, 408, 502, 503, 504)) AND attempts < 9 THEN 'retry'
+       ELSE 'failed' END AS outcome,
+  ok_attempt_id
+FROM g
+"""

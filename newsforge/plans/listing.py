@@ -178,3 +178,29 @@ def follow_next_links(
     for r in reached[1:]:
         out = out.unionByName(r)
     return out
+
+
+# The planned pages restated in DuckDB SQL over a ``listing_plans`` view, as an independent statement of the rule.
+PLAN_PAGES_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (site, section) * FROM listing_plans
+  WHERE method = 'GET' AND site <> 'unhabitat'
+), pages AS (
+  SELECT site, section, -1 AS n, first_url AS url, method, variant FROM p WHERE first_url IS NOT NULL
+  UNION ALL
+  SELECT site, section, g.n, replace(template, '{}', CAST(g.n AS VARCHAR)) AS url, method, variant
+  FROM p, LATERAL (SELECT unnest(range(first_page, last_page + 1)) AS n) g
+  WHERE template IS NOT NULL AND last_page >= first_page
+)
+SELECT site, section, CAST(row_number() OVER (PARTITION BY site, section ORDER BY n) - 1 AS INTEGER) AS page_seq,
+       url, method, CAST(NULL AS VARCHAR) AS form_body, variant
+FROM pages
+"""
+
+PLAN_FORM_PAGES_SQL = """
+WITH p AS (SELECT DISTINCT ON (site, section) * FROM listing_plans WHERE method = 'POST')
+SELECT site, section, CAST(g.n - first_page AS INTEGER) AS page_seq, template AS url, 'POST' AS method,
+       regexp_replace(form_body, '(^|&)page=\\{\\}(&|$)', '\\1page=' || CAST(g.n AS VARCHAR) || '\\2') AS form_body,
+       variant
+FROM p, LATERAL (SELECT unnest(range(first_page, last_page + 1)) AS n) g
+"""

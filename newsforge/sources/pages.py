@@ -82,3 +82,31 @@ def unwrap_ajax(fetch_log: DataFrame) -> DataFrame:
     """Listing HTML taken out of the JSON command arrays that form POSTs return."""
     log = distinct_attempts(fetch_log.where(F.col("method") == "POST"))
     return log.select("attempt_id", "request_url", "form_body", ajax_html(F.col("body")).alias("html"))
+
+
+# Envelope opening restated in DuckDB SQL over a ``fetch_log`` view, as an independent statement of the rule.
+UNWRAP_RENDERED_SQL = """
+WITH a AS (
+  SELECT DISTINCT ON (attempt_id) attempt_id, site, body, final_url, request_url FROM fetch_log
+  WHERE site IN ('adb', 'aiib', 'oecd', 'uncitral', 'unido', 'wto')
+), e AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                 THEN coalesce(json_type(body, '$.html') = 'VARCHAR', false) ELSE false END AS env
+  FROM a
+)
+SELECT attempt_id, site,
+  CASE WHEN env THEN json_extract_string(body, '$.html') ELSE body END AS html,
+  CASE WHEN env THEN coalesce(nullif(json_extract_string(body, '$.url'), ''), final_url, request_url)
+       ELSE coalesce(final_url, request_url) END AS final_url
+FROM e
+"""
+
+UNWRAP_AJAX_SQL = """
+WITH a AS (
+  SELECT DISTINCT ON (attempt_id) attempt_id, request_url, form_body, body FROM fetch_log WHERE method = 'POST'
+)
+SELECT attempt_id, request_url, form_body,
+  CASE WHEN json_valid(body) THEN
+    CASE WHEN json_type(body) = 'ARRAY' THEN json_extract_string(body, '$[#-1].data') END END AS html
+FROM a
+"""
