@@ -27,7 +27,7 @@ from newsforge.profiles import (
     Listing,
     SiteProfile,
 )
-from newsforge.sources.pages import RENDERED_SITES, ajax_html, rendered_html, rendered_url
+from newsforge.sources.pages import RENDERED_SITES, ajax_html, envelope, rendered_html, rendered_url
 from newsforge.sources.tables import CrawlTables
 
 REQUEST_KEY = ["crawl_id", "request_url", "method", "form_body", "variant"]
@@ -116,11 +116,20 @@ def extract_captures(tables: CrawlTables, profiles: list[SiteProfile], with_mark
         "plan_section",
         "plan_page_seq",
     )
-    opened = tagged.select(
-        "*",
-        repair_column(page_html(F.col("site"), F.col("method"), F.col("body"))).alias("xml"),
-        page_url(F.col("site"), F.col("body"), F.col("final_url"), F.col("request_url")).alias("page_url"),
-    ).drop("body")
+    # Open the page first, in its own projection, so that an envelope's JSON is parsed once
+    # per capture and only the page HTML reaches the Python worker.
+    unwrapped = tagged.select(
+        "*", F.when(F.col("site").isin(*RENDERED_SITES), envelope(F.col("body"))).alias("_env")
+    ).select(
+        *[c for c in tagged.columns if c != "body"],
+        F.when(F.col("_env").isNotNull(), F.col("_env.html"))
+        .when(F.col("site").isin(*RENDERED_SITES), F.col("body"))
+        .when(F.col("method") == "POST", ajax_html(F.col("body")))
+        .otherwise(F.col("body"))
+        .alias("html"),
+        F.coalesce(F.nullif(F.col("_env.url"), F.lit("")), "final_url", "request_url").alias("page_url"),
+    )
+    opened = unwrapped.select("*", repair_column(F.col("html")).alias("xml")).drop("html")
     listing = Listing(xml=F.col("xml"), section=F.col("plan_section"))
     cards = _by_site(profiles, lambda p: p.cards(listing), "array<" + CARD_SCHEMA + ">")
     art = _by_site(profiles, lambda p: p.article(F.col("xml")) if p.article else None, ARTICLE_SCHEMA)
