@@ -103,9 +103,10 @@ def date_month_first_dateline(raw: Column) -> Column:
     n = F.size(parts)
     month_day = strip(F.get(parts, n - 2))
     year = strip(F.get(parts, n - 1))
-    md = tokens(month_day)
-    month = expand_month(F.btrim(F.get(md, 0), F.lit(".")), False)
-    return F.when(n >= 2, _sp(F.get(md, 1), month, year))
+    space = F.instr(month_day, " ")
+    month = expand_month(F.btrim(F.substring_index(month_day, " ", 1), F.lit(".")), False)
+    day = F.when(space > 0, F.substring(month_day, space + 1, 1 << 30))
+    return F.when(n >= 2, _sp(day, month, year))
 
 
 def date_month_first(raw: Column) -> Column:

@@ -21,6 +21,8 @@ from tests.conftest import one
         (lambda c: D.date_day_first(c, strict=True), "5 Oct 2020 ", None),
         (D.date_month_first_dateline, "Beijing, China, Oct. 05, 2020", "05 October 2020"),
         (D.date_month_first_dateline, "Sept. 9, 2019", "9 Sept 2019"),
+        (D.date_month_first_dateline, "Oct.05, 2020", None),
+        (D.date_month_first_dateline, "2020", None),
         (D.date_month_first, "Oct 14, 2020", "14 October 2020"),
         (D.date_month_first, "July 9, 2020", None),
         (D.date_numeric, " 05-10-2020\n", "5 October 2020"),
