@@ -60,6 +60,15 @@ def _per_site(profiles, value, otherwise=None) -> Column:
     return expr.otherwise(F.lit(otherwise)) if otherwise is not None else expr
 
 
+def _without_article(cards: DataFrame) -> DataFrame:
+    return cards.select(
+        "*",
+        F.lit(None).cast("bigint").alias("article_attempt_id"),
+        F.lit(None).cast("string").alias("article_final_url"),
+        F.lit(None).cast(ARTICLE_SCHEMA).alias("article"),
+    )
+
+
 @dataclass
 class NewsJob:
     """A news extraction run over some sites' crawls. Frames are lazy until written or collected."""
@@ -241,31 +250,33 @@ class NewsJob:
         """Every card with its record fields, or the stage and reason it gave no record."""
         p = self.profiles
         caps = captures if captures is not None else self.captures()
-        settled = self.settled() if any(x.paging != "plan" for x in p) else None
-        cards = self.checked_cards(self.card_rows(self.listing_pages(self.listing_captures(caps), settled)))
+        settled = materialize(self.settled(), "settled") if any(x.paging != "plan" for x in p) else None
+        # The used listing pages and the checked cards are each written once: later steps read
+        # them several times (joins back onto themselves), and a stored stage keeps the plan short.
+        pages = materialize(self.listing_pages(self.listing_captures(caps), settled), "listing-pages")
+        cards = materialize(self.checked_cards(self.card_rows(pages)), "cards")
         art_sites = _sites(p, lambda x: x.article is not None)
         if art_sites:
             arts = self.articles(caps)
             # Every card that survives the link checks looks for its article, even one
             # that is rejected later for its date: the join is a property of the link.
-            wants = (
+            wants = F.coalesce(
                 F.col("site").isin(*art_sites)
                 & F.col("url").isNotNull()
                 & F.col("onsite")
                 & F.col("allowed")
-                & ~F.col("duplicate")
+                & ~F.col("duplicate"),
+                F.lit(False),
             )
-            cards = cards.withColumn("_join_url", F.when(wants, F.col("norm_url")))
-            joined = cards.join(
+            # Cards that want no article (listing-only sites, failed link checks) skip the join
+            # instead of meeting it with a NULL key, which would send them all to one task.
+            seeking = cards.where(wants).withColumnRenamed("norm_url", "_join_url")
+            found = seeking.join(
                 arts.withColumnRenamed("norm_url", "_join_url"), ["crawl_id", "_join_url"], "left"
-            ).drop("_join_url")
+            ).withColumnRenamed("_join_url", "norm_url")
+            joined = found.unionByName(_without_article(cards.where(~wants)))
         else:
-            joined = cards.select(
-                "*",
-                F.lit(None).cast("bigint").alias("article_attempt_id"),
-                F.lit(None).cast("string").alias("article_final_url"),
-                F.lit(None).cast(ARTICLE_SCHEMA).alias("article"),
-            )
+            joined = _without_article(cards)
         has_article = F.col("site").isin(*art_sites)
         article_reason = (
             F.when(has_article & F.col("article_attempt_id").isNull(), "missing_article")
