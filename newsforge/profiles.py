@@ -349,7 +349,8 @@ IFAD = SiteProfile(
 
 ITU_LIST = '//div[@id="ctl00_SPWebPartManager1_g_b1bc0681_86db_42ff_aebf_c5303a4b2ae1"]'
 ITU_BODY = '//div[@id="ctl00_PlaceHolderMain_TopHeaderDisplayPanel_ctl01__ControlWrapper_RichHtmlField"]'
-ITU_MARKER = '//h1[contains(text(),"新闻稿") or contains(text(),"媒体公告") or contains(text(),"成员公报")]'
+# A headline marks the layout when any of its direct text nodes names one of three release types.
+ITU_MARKER = '//h1[text()[contains(., "新闻稿") or contains(., "媒体公告") or contains(., "成员公报")]]'
 ITU_CATEGORY = "新闻稿、公报和面向媒体的新闻提要"
 
 

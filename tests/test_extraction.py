@@ -77,3 +77,16 @@ def test_prefer_link(spark):
 def test_repair_escapes_cr_and_drops_bad_characters():
     out = repair_html("<p>a\x00b&#13;c</p>")
     assert "&#13;" in out and "\x00" not in out
+
+
+def test_layout_marker_reads_every_direct_text_node(spark):
+    from newsforge.profiles import route_by_layout
+
+    body = '<div id="ctl00_PlaceHolderMain_TopHeaderDisplayPanel_ctl01__ControlWrapper_RichHtmlField">'
+    body += "<div>日内瓦 \u200b5G</div><p>Para one</p></div>"
+    rows = _xml(spark, "<body><h1><b>x</b>ITU 新闻稿</h1>" + body + "</body>").select(
+        *route_by_layout(F.col("xml"))
+    ).first()
+    assert rows[0] is True and rows[1] == "日内瓦5G\n"
+    plain = _xml(spark, "<body><h1>News</h1>" + body + "</body>").select(*route_by_layout(F.col("xml"))).first()
+    assert plain[0] is False and plain[1] == "Para one\n"
