@@ -31,7 +31,7 @@ from newsforge.operators.attempts import settle_attempts
 from newsforge.operators.extract import REQUEST_KEY, extract_captures, settle
 from newsforge.operators.stages import materialize
 from newsforge.operators.links import mark_duplicates, on_site, resolve_links, robots_allowed
-from newsforge.plans.listing import follow_next_links, next_link_starts, take_page_chain
+from newsforge.plans.listing import broadcast_if_small, follow_next_links, next_link_starts, take_page_chain
 from newsforge.profiles import ARTICLE_SCHEMA, SiteProfile, category_by_position, profiles as all_profiles
 from newsforge.sources.tables import CrawlTables
 
@@ -133,7 +133,7 @@ class NewsJob:
         cand = settled.where(F.col("site").isin(*next_sites)).withColumn(
             "_prefix", F.substring_index("request_url", "?", 1)
         )
-        cand = cand.join(F.broadcast(starts), ["site", "_prefix"], "left_semi")
+        cand = cand.join(broadcast_if_small(starts), ["site", "_prefix"], "left_semi")
         hrefs = listing.select(*REQUEST_KEY, "next_href")
         requests = cand.join(hrefs, [c for c in REQUEST_KEY if c != "form_body"], "left").select(
             "crawl_id", F.col("request_url").alias("url"), "ok_attempt_id", "next_href"

@@ -156,7 +156,7 @@ def follow_next_links(
     """
     starts = next_link_starts(listing_plans, sites)
     crawls = crawl_runs.where(F.col("site").isin(*sites)).select("crawl_id", "site")
-    frontier = crawls.join(F.broadcast(starts.select("site", "url")), "site").select(
+    frontier = crawls.join(broadcast_if_small(starts.select("site", "url")), "site").select(
         "crawl_id", F.lit(0).alias("depth"), "url"
     )
     req = requests.select("crawl_id", "url", "ok_attempt_id", "next_href")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsforge.functions.urls import drop_fragment_lower
-from newsforge.plans.listing import NEXT_LINK_SITES, crawl_plan, next_link_starts, planned_requests
+from newsforge.plans.listing import NEXT_LINK_SITES, broadcast_if_small, crawl_plan, next_link_starts, planned_requests
 
 PENDING_COLUMNS = ["crawl_id", "site", "kind", "url", "method", "form_body"]
 
@@ -34,7 +34,7 @@ def pending_requests(
     stopped = crawl_runs.where(F.col("finished_at").isNull()).select("crawl_id", "site", "section")
     planned = crawl_plan(stopped, planned_requests(listing_plans, next_link_sites))
     starts = next_link_starts(listing_plans, next_link_sites)
-    first_pages = stopped.join(F.broadcast(starts.select("site", "section", "url", "method")), ["site"]).where(
+    first_pages = stopped.join(broadcast_if_small(starts.select("site", "section", "url", "method")), ["site"]).where(
         stopped["section"].eqNullSafe(starts["section"])
     )
     listing = planned.select(
