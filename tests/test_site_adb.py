@@ -72,3 +72,26 @@ def test_adb_records_and_rejects(spark):
         (2, "listing", "duplicate"), (3, "listing", "offsite"), (4, "article", "missing_article"),
         (5, "listing", "bad_date"),
     ]
+
+
+def test_pending_requests_of_a_stopped_crawl(spark):
+    from newsforge.operators.attempts import settle_attempts
+    from newsforge.plans.pending import pending_requests
+
+    t = _tables(spark)
+    # Crawl 7 stopped before it finished; crawl 8 resumed it and got /news/b.
+    runs = spark.createDataFrame(
+        [(7, "adb", "articles", T0, None, None, "UTC"), (8, "adb", "articles", T0, T0, 7, "UTC")], CRAWL_RUNS_SCHEMA
+    )
+    resumed = spark.createDataFrame(
+        [(9, 8, "adb", "https://www.adb.org/news/b", "GET", None, 0, 1, 200, T0, T0, "https://www.adb.org/news/b",
+          LISTING_URL, "text/html", "<article><p>B</p></article>")],
+        FETCH_LOG_SCHEMA,
+    )
+    t = CrawlTables(t.fetch_log.unionByName(resumed), runs, t.listing_plans, t.site_domains, t.robots_rules)
+    job = NewsJob(t, profiles("adb"))
+    got = pending_requests(runs, t.listing_plans, settle_attempts(t.fetch_log), job.outcomes(), ["adb"]).collect()
+    assert sorted((r.crawl_id, r.kind, r.url) for r in got) == [
+        (7, "article", "https://www.adb.org/news/c"),
+        (7, "listing", "https://www.adb.org/news/articles"),
+    ]
