@@ -62,9 +62,11 @@ def ship_package(spark: SparkSession) -> None:
     cloudpickle.register_pickle_by_value(newsforge)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of ``folder`` (``<folder>/<name>.parquet``) with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(folder, f"{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One table of ``folder`` (``<folder>/<name>.<fmt>``, Parquet or JSON Lines) with its declared schema."""
+    if fmt not in ("parquet", "json"):
+        raise ValueError(f"unsupported table format {fmt!r}")
+    return spark.read.schema(SCHEMAS[name]).format(fmt).load(os.path.join(folder, f"{name}.{fmt}"))
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,6 @@ class CrawlTables:
     robots_rules: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "CrawlTables":
+    def load(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> "CrawlTables":
         configure(spark)
-        return cls(**{name: read_table(spark, folder, name) for name in SCHEMAS})
+        return cls(**{name: read_table(spark, folder, name, fmt) for name in SCHEMAS})

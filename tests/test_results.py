@@ -100,3 +100,13 @@ def test_plan_has_no_row_python_udf_or_cartesian_product(spark, folder):
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
     assert plan.count("ArrowEvalPython") == 1
     assert "BroadcastNestedLoopJoin" not in job.outcomes()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_read_from_json_lines(spark, folder, tmp_path):
+    from newsforge.sources.tables import SCHEMAS, CrawlTables, read_table
+
+    for name in SCHEMAS:
+        read_table(spark, folder, name).write.json(str(tmp_path / f"{name}.json"))
+    tables = CrawlTables.load(spark, str(tmp_path), fmt="json")
+    assert _rows(tables.listing_plans) == _rows(read_table(spark, folder, "listing_plans"))
+    assert tables.fetch_log.count() == read_table(spark, folder, "fetch_log").count()
