@@ -95,3 +95,25 @@ def test_pending_requests_of_a_stopped_crawl(spark):
         (7, "article", "https://www.adb.org/news/c"),
         (7, "listing", "https://www.adb.org/news/articles"),
     ]
+
+
+def test_crawl_accounting_counts_every_card(spark):
+    from newsforge.operators.accounting import crawl_accounting
+    from newsforge.operators.attempts import settle_attempts
+
+    t = _tables(spark)
+    failures = spark.createDataFrame(
+        [
+            (20, 7, "adb", "https://www.adb.org/news/b", "GET", None, 0, 1, 500, T0, T0, None, LISTING_URL, None, "err"),
+            (21, 7, "adb", "https://www.adb.org/news/c", "GET", None, 0, 1, 503, T0, T0, None, LISTING_URL, None, "err"),
+        ],
+        FETCH_LOG_SCHEMA,
+    )
+    runs = t.crawl_runs.unionByName(spark.createDataFrame([(8, "adb", "articles", T0, T0, None, "UTC")], CRAWL_RUNS_SCHEMA))
+    t = CrawlTables(t.fetch_log.unionByName(failures), runs, t.listing_plans, t.site_domains, t.robots_rules)
+    job = NewsJob(t, profiles("adb"))
+    settled = settle_attempts(t.fetch_log)
+    pages = job.listing_pages(job.listing_captures(), settled, chain=False)
+    rows = {r.crawl_id: r for r in crawl_accounting(runs, settled, pages, job.outcomes()).collect()}
+    assert tuple(rows[7])[2:] == (5, 1, 4, 1, 1, 1)
+    assert tuple(rows[8])[2:] == (0, 0, 0, 0, 0, 0)
