@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from newsforge.llm import fingerprints, passages, quality_rules, secrets
+from newsforge.llm import classifier, fingerprints, merge_automaton, packing, passages, quality_rules, secrets
+from newsforge.llm.shared_folder import new_folder, stored
+from newsforge.llm.token_files import read_token_files, write_token_files
+
+#: Labelled documents that the quality classifier learns from, at most.
+TRAINING_ROWS = 4000
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A tokenizer file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _shuffle_parts(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -47,3 +59,40 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Token-id files of all documents, written to the shared checkpoint folder and read back."""
+    path = new_folder(spark, "token-files")
+    write_token_files(_documents(spark, folder), path, _tokenizer("word_bpe_49k.json"), end_id=2)
+    return read_token_files(spark, path).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from labelled documents outside the held-out fifth.
+
+    Up to ``TRAINING_ROWS`` labelled documents are used, chosen by a hash of their id.
+    """
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("doc_id is not null and quality is not null").where(~held_out)
+    chosen = labels.select("doc_id", F.col("quality").alias("label")).orderBy(F.xxhash64("doc_id"), "label").limit(TRAINING_ROWS)
+    model = classifier.train(docs.join(F.broadcast(chosen), "doc_id").select("text", "label"))
+    return classifier.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces of at most 1024 tokens with their places in packed sequences."""
+    return pack_documents(spark, _documents(spark, folder))
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Cut ``docs`` into token pieces and pack them; ids are returned as a checksum."""
+    pieces = packing.cut_tokens(docs, _tokenizer("byte_bpe_50k.json"), end_id=2)
+    return packing.pack(stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "token-pieces"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    both = merge_automaton.encode_and_decode(_documents(spark, folder), _tokenizer("word_bpe_49k.json"))
+    return both.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

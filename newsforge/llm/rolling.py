@@ -8,6 +8,7 @@ operations whatever its length.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,28 +34,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-class _Powers:
-    """Powers of an odd base and of its inverse modulo 2**64, grown when a longer row is needed."""
+def _made_powers(base: int, n: int) -> np.ndarray:
+    row = np.full(n, base, np.uint64)
+    row[:1] = 1
+    return np.multiply.accumulate(row)
 
-    def __init__(self, base: int):
-        self.bases = (base, pow(base, -1, 2**64))
-        self.rows = self._made(_CHUNK)
 
-    def _made(self, n: int) -> list[np.ndarray]:
-        rows = []
-        for base in self.bases:
-            row = np.full(n, base, np.uint64)
-            row[0] = 1
-            rows.append(np.multiply.accumulate(row))
-        return rows
+_kept_powers = functools.cache(_made_powers)
 
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if n > _CHUNK:
-            return tuple(self._made(n))
-        return self.rows[0][:n], self.rows[1][:n]
 
-
-_BYTE_POWERS, _WORD_POWERS = _Powers(_BYTE_BASE), _Powers(_WORD_BASE)
+def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd base and of its inverse modulo 2**64."""
+    inverse = pow(base, -1, 2**64)
+    if n > _CHUNK:
+        return _made_powers(base, n), _made_powers(inverse, n)
+    return _kept_powers(base, _CHUNK)[:n], _kept_powers(inverse, _CHUNK)[:n]
 
 
 def _running(values: np.ndarray) -> np.ndarray:
@@ -112,7 +106,7 @@ class Words:
             base = self.starts[i]
             j = max(i + 1, int(np.searchsorted(self.ends, base + _CHUNK, "right")))
             data = self.data[base : self.ends[j - 1]]
-            up, down = _BYTE_POWERS.upto(len(data))
+            up, down = _powers(_BYTE_BASE, len(data))
             total = _running(_BYTE_CODES[data] * up)
             s, e = self.starts[i:j] - base, self.ends[i:j] - base
             out[i:j] = (total[e] - total[s]) * down[s] + (e - s).astype(np.uint64)
@@ -130,11 +124,23 @@ def gram_hashes(values: np.ndarray, length: int) -> np.ndarray:
     n = len(values) - length + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    up, down = _WORD_POWERS.upto(len(values))
+    up, down = _powers(_WORD_BASE, len(values))
     total = _running(values * up)
     return mix((total[length:] - total[:n]) * down[:n])
 
 
+def byte_grams(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` bytes, by its first position, worked out in bounded chunks."""
+    out = np.empty(max(0, len(data) - length + 1), np.uint64)
+    for i in range(0, len(out), _CHUNK // 2):
+        part = data[i : i + _CHUNK // 2 + length - 1]
+        up, down = _powers(_BYTE_BASE, len(part))
+        total = _running(_BYTE_CODES[part] * up)
+        n = len(part) - length + 1
+        out[i : i + n] = (total[length:] - total[:n]) * down[:n]
+    return mix(out)
+
+
 def lowest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     """For every window of ``width`` values the position of its lowest one.
 
