@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from newsforge.llm import classifier, fingerprints, merge_automaton, packing, passages, quality_rules, secrets
+from newsforge.llm import classifier, fingerprints, merge_automaton, packing, passages, quality_rules, secrets, signature_tree
 from newsforge.llm.shared_folder import new_folder, stored
 from newsforge.llm.token_files import read_token_files, write_token_files
 
@@ -61,6 +61,11 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are alike by 0.75 or more."""
+    return signature_tree.join_similar(_documents(spark, folder))
+
+
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Token-id files of all documents, written to the shared checkpoint folder and read back."""
     path = new_folder(spark, "token-files")
