@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from newsforge.llm import classifier, fingerprints, merge_automaton, packing, passages, quality_rules, secrets, signature_tree
+from newsforge.llm import classifier, fingerprints, merge_automaton, packing, passages, quality_rules, secrets, signature_tree, suffixes
 from newsforge.llm.shared_folder import new_folder, stored
 from newsforge.llm.token_files import read_token_files, write_token_files
 
@@ -33,6 +33,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def earlier_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the 100-byte strings that already stood earlier in the corpus, as a digest."""
+    left = suffixes.remove_earlier_strings(_documents(spark, folder), length=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts by rule and all spans."""
     docs = _documents(spark, folder)
