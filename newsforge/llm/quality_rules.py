@@ -52,8 +52,8 @@ def _covered_by_repeats(hashes: Column, ordered: Column) -> Column:
     return F.aggregate(F.sort_array(F.transform(repeated, lambda x: x["place"])), none, add, lambda end: end["words"])
 
 
-def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per text: word, character, symbol, line and repetition counts and the ratios that rules refer to."""
+def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """Every row of ``docs`` as ``row``, with counts of its text and the ratios that rules refer to."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     words = F.filter(F.split(text, f"{SPACE}+"), lambda word: word != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -67,12 +67,12 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     symbols = F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]", ""))
     as_long = lambda value: value.cast("long")
     counts = (
-        docs.select(F.col(id_column).alias("id"), words.alias("words"), lines.alias("lines"), as_long(symbols).alias("n_symbols"))
+        docs.select(F.struct("*").alias("row"), words.alias("words"), lines.alias("lines"), as_long(symbols).alias("n_symbols"))
         .withColumn("hashed", hashed)
         .withColumn("windows", windows)
         .withColumn("ordered", ordered)
         .select(
-            F.col("id").alias(id_column),
+            "row",
             as_long(F.size("words")).alias("n_words"),
             as_long(F.length(F.array_join("words", ""))).alias("word_chars"),
             "n_symbols",
@@ -106,4 +106,10 @@ def apply_quality_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col
     One row per input row, repeated ids included. A null or blank text has no
     words and fails. Other columns of ``docs`` are left out.
     """
-    return measure(docs, id_column, text_column).withColumn("base_failed", ~compiled(BASE_RULES)).withColumn("kept", ~F.col("base_failed") & compiled(rules))
+    judged = measure(docs, text_column).withColumn("base_failed", ~compiled(BASE_RULES)).withColumn("kept", ~F.col("base_failed") & compiled(rules))
+    return judged.select(F.col("row")[id_column].alias(id_column), *[name for name in judged.columns if name != "row"])
+
+
+def keep_passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text keeps every rule, unchanged."""
+    return measure(docs, text_column).where(compiled(BASE_RULES + rules)).select("row.*")

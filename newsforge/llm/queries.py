@@ -69,7 +69,7 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles are alike by 0.75 or more."""
-    return signature_tree.join_similar(_documents(spark, folder))
+    return signature_tree.join_similar(_documents(spark, folder)).drop("row_key", "component")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,8 +92,13 @@ def find_secrets(docs: DataFrame, ratio: list[float], least_score: float = 8.0,
 
     ``ratio`` comes from ``train_models``. A null text is empty. One row per input row; other columns are left out.
     """
+    return _scanned(docs, ratio, least_score, text_column).select(F.col("row")[id_column].alias(id_column), "spans")
+
+
+def _scanned(docs: DataFrame, ratio: list[float], least_score: float, text_column: str) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with its ``text`` and ``spans``."""
     table = F.array(*[F.lit(x) for x in ratio])
-    docs = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    docs = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     text = F.col("text")
     rules = F.concat(spans(text, ASSIGN, "assign", (2, 12)), spans(text, ACCESS, "access"), spans(text, HEX, "hex"))
     marked = docs.withColumn("by_rule", rules).withColumn("tokens", spans(text, TOKEN, "model"))
@@ -101,7 +106,21 @@ def find_secrets(docs: DataFrame, ratio: list[float], least_score: float = 8.0,
     score = lambda span: F.aggregate(pair_codes(token(span)), F.lit(0.0), lambda total, pair: total + F.get(F.col("table"), pair))
     apart = lambda span: ~F.exists("by_rule", lambda rule: (rule["start"] < span["end"]) & (span["start"] < rule["end"]))
     by_model = F.filter("tokens", lambda span: apart(span) & (score(span) >= least_score))
-    return marked.withColumn("table", F.when(F.size("tokens") > 0, table)).select(F.col("id").alias(id_column), F.sort_array(F.concat("by_rule", by_model)).alias("spans"))
+    return marked.withColumn("table", F.when(F.size("tokens") > 0, table)).select("row", "text", F.sort_array(F.concat("by_rule", by_model)).alias("spans"))
+
+
+def mask_secrets(docs: DataFrame, ratio: list[float], least_score: float = 8.0, text_column: str = "text", mask: str = "[secret]") -> DataFrame:
+    """``docs`` with every secret in the text column replaced by ``mask``; overlapping spans get one mask."""
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def add(so_far: Column, span: Column) -> Column:
+        before = F.substring("text", so_far["at"] + 1, span["start"] - so_far["at"])
+        fresh = F.struct(span["end"].alias("at"), F.concat(so_far["text"], before, F.lit(mask)).alias("text"))
+        return F.when(span["start"] >= so_far["at"], fresh).otherwise(F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), so_far["text"].alias("text")))
+
+    masked = F.aggregate("spans", begin, add, lambda end: F.concat(end["text"], F.substring("text", end["at"] + 1, F.length("text"))))
+    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("row")[text_column])
+    return _scanned(docs, ratio, least_score, text_column).select(F.col("row").withField(text_column, text).alias("row")).select("row.*")
 
 
 def as_text(found: Column) -> Column:

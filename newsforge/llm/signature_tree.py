@@ -176,6 +176,9 @@ def _join_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def join_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every row's id, ``n_shingles``, and ``component_id``: the smallest id reachable over links, its own included.
 
+    Two more columns tell rows and components apart where ids repeat: ``row_key``,
+    a hash of id and text, and ``component``, null for a row without shingles.
+
     Two documents are linked if their sets' similarity is 0.75 or more. A text of
     fewer than five words is one shingle; a null or blank text has none and is
     linked with nothing. Rows that repeat are linked like other equal texts.
@@ -199,6 +202,18 @@ def join_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     links = components(dealt.mapInArrow(_join_groups, "a long, b long"))
 
     rooted = filled.groupBy("code").agg(F.min("id").alias("id")).join(links.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("code", "component_id")
-    out = sets.drop("bands", "key").join(named, (sets["code"] == named["code"]) & (sets["n_shingles"] > 0), "left")
-    return out.select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    named = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("code", "component_id", "root")
+    out = sets.drop("bands").join(named, (sets["code"] == named["code"]) & (sets["n_shingles"] > 0), "left")
+    return out.select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"), F.col("key").alias("row_key"), F.col("root").alias("component"))
+
+
+def keep_first(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of linked documents the one with the smallest id stays.
+
+    Documents without shingles stay. Rows equal in id and text count as one.
+    """
+    found = join_similar(docs, id_column, text_column)
+    first = found.where("component is not null").groupBy("component").agg(F.min(F.struct(id_column, "row_key")).alias("first")).select("first.row_key")
+    staying = first.union(found.where("component is null").select("row_key"))
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(id_column, text_column).alias("row_key"))
+    return keyed.join(staying, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")

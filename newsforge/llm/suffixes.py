@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from newsforge.llm.rolling import byte_grams, lowest_in_window, mix, text_blocks, text_bytes
 
@@ -248,24 +248,24 @@ def _cut(length: int):
                 ends = np.concatenate([[0], np.cumsum(~removed)])[windows.bounds]
                 texts = [left[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("id"), pa.array(np.diff(windows.bounds)), pa.array(total(removed)), pa.array(total(opens)), pa.array(texts, pa.binary())],
-                    ["id", "n_bytes", "n_removed", "n_spans", "kept"],
+                    [block.column("row"), pa.array(np.diff(windows.bounds)), pa.array(total(removed)), pa.array(total(opens)), pa.array(texts, pa.binary())],
+                    ["row", "n_bytes", "n_removed", "n_spans", "kept"],
                 )
 
     return cut
 
 
-def remove_earlier_strings(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_earlier_strings(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
     Strings are judged on the input and never cross documents. Returns the id,
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the remaining bytes),
-    one row per input row; other columns are left out. A null text is empty. A
+    one row per input row, with the columns named in ``carry``; others are left out. A null text is empty. A
     null id is smaller than all others. Rows equal in id and text count as one
     document and get the same result.
     """
     rank = F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)))
-    texts = docs.select(F.xxhash64(id_column, text_column).alias("key"), F.col(id_column).alias("id"), rank.alias("rank"), F.col(text_column).alias("text"))
+    texts = docs.select(F.xxhash64(id_column, text_column).alias("key"), F.struct(id_column, *carry).alias("row"), rank.alias("rank"), F.col(text_column).alias("text"))
     found = texts.mapInArrow(_runs(length), "run long, key long, place int").groupBy("run").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("place").alias("place"))
     once = found.where("n = 1").groupBy("key").agg(F.collect_list("place").alias("once"))
     known = texts.join(once, "key", "left")
@@ -278,6 +278,6 @@ def remove_earlier_strings(docs: DataFrame, length: int = 100, id_column: str =
     places = firsts.groupBy("string").agg(F.min(F.struct("rank", "first", "last", "key")).alias("place")).select("place.*")
     kept = places.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("places")).select("key", F.col("places.first").alias("first"), F.col("places.last").alias("last"))
 
-    id_type = docs.schema[id_column].dataType.simpleString()
-    out = known.join(kept, "key", "left").mapInArrow(_cut(length), f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
-    return out.withColumnRenamed("id", id_column)
+    counts = [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
+    schema = T.StructType([texts.schema["row"], *counts, T.StructField("kept", T.BinaryType())])
+    return known.join(kept, "key", "left").mapInArrow(_cut(length), schema).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
