@@ -111,5 +111,9 @@ def apply_quality_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col
 
 
 def keep_passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text keeps every rule, unchanged."""
-    return measure(docs, text_column).where(compiled(BASE_RULES + rules)).select("row.*")
+    """The rows of ``docs`` whose text keeps every rule, unchanged.
+
+    Rows are let through by ``inline`` rather than by a filter, which Spark would
+    move below the measures and so compute them again for every word.
+    """
+    return measure(docs, text_column).select(F.inline(F.when(compiled(BASE_RULES + rules), F.array("row"))))
