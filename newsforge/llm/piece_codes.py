@@ -11,10 +11,9 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable
 
-import numpy as np
-
 _SPACES = "".join(map(chr, (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 #: For tokenizers that drop white space: every word alone.
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -23,13 +22,14 @@ SPACED_WORDS = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 
 
 def as_bytes(ids: Iterable[int]) -> bytes:
-    return np.fromiter(ids, "<u4").tobytes()
+    ids = list(ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class PieceCodes:
     """Encodes texts piece by piece and remembers up to ``room`` pieces between calls."""
 
-    def __init__(self, split: re.Pattern, encode: Callable[[list[str]], list[bytes]], room: int = 700_000):
+    def __init__(self, split: re.Pattern, encode: Callable[[list[str]], list[bytes]], room: int = 400_000):
         self.split, self.encode, self.room = split, encode, room
         self.known: dict[str, bytes] = {}
 
@@ -58,8 +58,28 @@ def load_tokenizer(path: str):
 
 @functools.cache
 def library_codes(path: str) -> PieceCodes:
-    """Piece codes of a tokenizer file, kept for all batches of a Python worker."""
+    """Piece codes of a tokenizer file, kept for all batches of a Python worker.
+
+    Pieces go through the tokenizer's own steps one by one, which costs a third
+    of a whole encoding; only pieces that may hold an added token need that. A plain
+    English word passes normalising and splitting as it is but for case and
+    the space before it.
+    """
     tokenizer = load_tokenizer(path)
-    keeps_space = tokenizer.encode("a b", add_special_tokens=False).ids != tokenizer.encode("a  b", add_special_tokens=False).ids
-    encode = lambda pieces: [as_bytes(found.ids) for found in tokenizer.encode_batch(pieces, add_special_tokens=False)]
-    return PieceCodes(SPACED_WORDS if keeps_space else WORDS, encode)
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    keeps_space = ids("a b") != ids("a  b")
+    added = re.compile("|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+    model, split = tokenizer.model, tokenizer.pre_tokenizer.pre_tokenize_str
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    space = split(" a")[0][0][:1]  # how the tokenizer writes a space within a token
+
+    def encode(piece: str) -> bytes:
+        word = piece[1:] if piece[0] == " " else piece
+        if word.isascii() and word.isalpha():
+            text = normalize(word) if word != word.lower() else word
+            return as_bytes([token.id for token in model.tokenize(space + text if word is not piece else text)])
+        if added.search(piece):
+            return as_bytes(ids(piece))
+        return as_bytes([token.id for text, _ in split(normalize(piece)) for token in model.tokenize(text)])
+
+    return PieceCodes(SPACED_WORDS if keeps_space else WORDS, lambda pieces: list(map(encode, pieces)))
