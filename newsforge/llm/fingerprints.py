@@ -34,7 +34,8 @@ def gram_codes(hashed: Column) -> Column:
 def chosen(codes: Column) -> Column:
     """The distinct window minima, in text order."""
     last = F.greatest(F.size(codes) - WINDOW, F.lit(0))
-    return F.coalesce(F.array_distinct(F.transform(F.sequence(F.lit(0), last), lambda i: F.array_min(F.slice(codes, i + 1, WINDOW)))), F.array().cast("array<bigint>"))
+    minima = F.transform(F.sequence(F.lit(0), last), lambda i: F.array_min(F.slice(codes, i + 1, WINDOW)))
+    return F.coalesce(F.when(codes.isNotNull(), F.array_distinct(minima)), F.array().cast("array<bigint>"))
 
 
 def with_fingerprint(docs: DataFrame, text_column: str, name: str) -> DataFrame:

@@ -14,7 +14,6 @@ per character.
 
 from __future__ import annotations
 
-import functools
 import json
 import re
 from collections.abc import Iterator
@@ -23,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from newsforge.llm.kept import kept
 from newsforge.llm.piece_codes import WORDS, PieceCodes, as_bytes, load_tokenizer
 
 
@@ -121,10 +121,9 @@ class AutomatonTokenizer:
         return " ".join([labels[i] for i in np.frombuffer(ids, "<u4").tolist()])
 
 
-@functools.cache
 def automaton_tokenizer(path: str) -> AutomatonTokenizer:
     """The automaton of a tokenizer file, built once in each Python worker."""
-    return AutomatonTokenizer(path)
+    return kept(("automaton", path), lambda: AutomatonTokenizer(path))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

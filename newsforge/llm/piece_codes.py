@@ -8,12 +8,13 @@ little-endian numbers.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import struct
 from collections.abc import Callable, Iterable
 
+from newsforge.llm.kept import kept
+
 _SPACES = "".join(map(chr, (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 #: For tokenizers that drop white space: every word alone.
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,9 +57,13 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-@functools.cache
 def library_codes(path: str) -> PieceCodes:
-    """Piece codes of a tokenizer file, kept for all batches of a Python worker.
+    """Piece codes of a tokenizer file, kept for all batches of a Python worker."""
+    return kept(("piece codes", path), lambda: _library_codes(path))
+
+
+def _library_codes(path: str) -> PieceCodes:
+    """Piece codes by a tokenizer file.
 
     Pieces go through the tokenizer's own steps one by one, which costs a third
     of a whole encoding; only pieces that may hold an added token need that. A plain

@@ -8,12 +8,13 @@ operations whatever its length.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+from newsforge.llm.kept import kept
+
 BLOCK_BYTES = 1 << 21
 _CHUNK = 1 << 20
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -40,15 +41,12 @@ def _made_powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(row)
 
 
-_kept_powers = functools.cache(_made_powers)
-
-
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of an odd base and of its inverse modulo 2**64."""
     inverse = pow(base, -1, 2**64)
     if n > _CHUNK:
         return _made_powers(base, n), _made_powers(inverse, n)
-    return _kept_powers(base, _CHUNK)[:n], _kept_powers(inverse, _CHUNK)[:n]
+    return tuple(kept(("powers", b), lambda: _made_powers(b, _CHUNK))[:n] for b in (base, inverse))
 
 
 def _running(values: np.ndarray) -> np.ndarray:
