@@ -29,7 +29,7 @@ from newsforge.llm.piece_codes import WORDS, PieceCodes, as_bytes, load_tokenize
 class MergeAutomaton:
     """Tokens are states; ``goes_on`` is the transition table."""
 
-    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str = "", room: int = 1_000_000):
+    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str = "", room: int = 300_000):
         self.ids, self.word_end, self.room = vocabulary, word_end, room
         self.longest = max(map(len, vocabulary), default=0)
         self.removed: dict[tuple[int, int], int] = {}  # arcs taken away, with the merge that did
