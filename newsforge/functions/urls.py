@@ -7,7 +7,7 @@ it runs as an Arrow batch UDF over the standard library's ``urljoin``.
 
 from __future__ import annotations
 
-from urllib.parse import urljoin
+from urllib.parse import urldefrag, urljoin
 
 import pandas as pd
 from pyspark.sql import Column
@@ -103,6 +103,21 @@ def request_key(method: Column, variant: Column, form_body: Column, url: Column)
     )
 
 
+def _joined(base: str, href: str) -> str | None:
+    """``href`` seen from ``base`` as a browser sees it; None for a link that cannot be parsed."""
+    href = href.strip(" \t\n\r\f")
+    if not href:
+        return urldefrag(base)[0]
+    try:
+        url = urljoin(base, href)
+    except ValueError:
+        return None
+    link, mark, fragment = href.partition("#")
+    if link.endswith("?") and "?" not in url:  # an empty query is part of the address
+        return f"{url.partition('#')[0]}?{mark}{fragment}"
+    return url
+
+
 @pandas_udf(StringType())
 def _resolve(base: pd.Series, href: pd.Series) -> pd.Series:
     out = []
@@ -112,10 +127,10 @@ def _resolve(base: pd.Series, href: pd.Series) -> pd.Series:
         elif b is None or (isinstance(b, float) and pd.isna(b)):
             out.append(h)
         else:
-            out.append(urljoin(b, h))
+            out.append(_joined(b, h))
     return pd.Series(out, dtype=object)
 
 
 def resolve(base: Column, href: Column) -> Column:
-    """Resolve ``href`` against ``base`` as RFC 3986 does; NULL href stays NULL."""
+    """Resolve ``href`` against ``base`` as a browser does; a NULL or unreadable href gives NULL."""
     return _resolve(base, href)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from newsforge.functions import dates as D
 from newsforge.functions import text as T
 from newsforge.functions.select import blocks, nodes
+from newsforge.operators import reports
 from newsforge.operators.accounting import crawl_accounting as account_crawls
 from newsforge.operators.attempts import settle_attempts as settle_log
 from newsforge.operators.extract import article_pages, keep_settled
@@ -56,9 +57,16 @@ ARTICLE_SITES = tuple(p.site for p in all_profiles() if p.article is not None)
 _JOBS: dict[tuple[str, str], NewsJob] = {}
 
 
+def _state(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of a table's files."""
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(table)
+    return tuple((file.getPath().getName(), file.getLen(), file.getModificationTime()) for file in found)
+
+
 def news_job(spark: SparkSession, folder: str) -> NewsJob:
-    """The shared all-sites job of a session and folder."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    """The shared all-sites job of a session and folder, as long as the folder's fetch log stays as it is."""
+    key = (spark.sparkContext.applicationId, folder, _state(spark, f"{folder}/fetch_log.parquet"))
     job = _JOBS.get(key)
     if job is None:
         job = NewsJob(CrawlTables.load(spark, folder), all_profiles())
@@ -490,9 +498,13 @@ def union_sites(spark, folder):
     return NewsJob.news_of(_outcomes(spark, folder)).select(*NEWS_COLUMNS)
 
 
+def _site_news(spark, folder, site: str) -> DataFrame:
+    """One site's records, from that site's captures alone."""
+    return NewsJob.for_sites(CrawlTables.load(spark, folder), site).news()
+
+
 def _site(spark, folder, site: str, drop=()) -> DataFrame:
-    news = union_sites(spark, folder).where(F.col("site") == site)
-    return news.select(*[c for c in NEWS_COLUMNS if c not in drop])
+    return _site_news(spark, folder, site).select(*[c for c in NEWS_COLUMNS if c not in drop])
 
 
 def site_adb(spark, folder):
@@ -537,7 +549,7 @@ def site_uncitral(spark, folder):
 
 def site_unep(spark, folder):
     """unep resources: title and article text only."""
-    news = union_sites(spark, folder).where(F.col("site") == "unep")
+    news = _site_news(spark, folder, "unep")
     return news.select("site", "crawl_id", "page_seq", "pos", "title", F.col("detail").alias("article"))
 
 
@@ -591,14 +603,26 @@ def site_youthenvoy(spark, folder):
     return _site(spark, folder, "youthenvoy")
 
 
+def news_by_day(spark, folder):
+    """Records per site and publication date, with the site's share of undated records."""
+    return reports.news_by_day(union_sites(spark, folder))
+
+
+def field_coverage(spark, folder):
+    """Per crawl and field, how many records have the field filled."""
+    return reports.field_coverage(union_sites(spark, folder), _table(spark, folder, "crawl_runs"))
+
+
 # -- incremental and streaming results ----------------------------------------------------------------
 
 
 def upsert_news(spark, folder):
-    """One current record per site and article URL, merged into a versioned table."""
+    """One current record per site and article URL, merged into a stored table in two groups of crawls."""
     job = news_job(spark, folder)
     target = os.path.join(checkpoint_dir(spark), f"news-table-{uuid.uuid4().hex}")
-    current = merge_into(spark, target, keyed_news(union_sites(spark, folder), job.tables.crawl_runs))
+    records = keyed_news(union_sites(spark, folder), job.tables.crawl_runs)
+    for group in (0, 1):
+        current = merge_into(spark, target, records.where(F.pmod("crawl_id", F.lit(2)) == group))
     return current.select(*UPSERT_COLUMNS)
 
 
@@ -607,7 +631,7 @@ def extract_stream(spark, folder):
     tables = news_job(spark, folder).tables
     state = os.path.join(checkpoint_dir(spark), f"stream-{uuid.uuid4().hex}")
     stream = NewsStream(tables, state, STREAM_SITES)
-    query = stream.start(fetch_log_stream(spark, folder, "fetch_log.parquet"))
+    query = stream.start(fetch_log_stream(spark, f"{folder}/fetch_log.parquet"))
     query.awaitTermination()
     return stream.news(spark)
 

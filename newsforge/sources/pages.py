@@ -11,18 +11,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsforge.functions.urls import request_key
+from newsforge.plans.listing import broadcast_if_small
 
 # Sites whose captures come from a browser-rendering service.
 RENDERED_SITES = ("adb", "aiib", "oecd", "uncitral", "unido", "wto")
 
 
 def distinct_attempts(fetch_log: DataFrame) -> DataFrame:
-    """One row per attempt_id: a row delivered twice is an exact copy, so keep any one."""
-    return fetch_log.dropDuplicates(["attempt_id"])
+    """One row per attempt_id: a row delivered twice is an exact copy, so keep any one.
+
+    Repeated ids are found from that column alone, so only the rows that have
+    one are shuffled with their page.
+    """
+    repeated = fetch_log.groupBy("attempt_id").count().where("count > 1").select("attempt_id")
+    repeated = broadcast_if_small(repeated)
+    copies = fetch_log.join(repeated, "attempt_id", "left_semi").dropDuplicates(["attempt_id"])
+    return fetch_log.join(repeated, "attempt_id", "left_anti").unionByName(copies)
 
 
 def _is_json(body: Column, opener: str) -> Column:
-    return F.ltrim(F.substring(body, 1, 64)).startswith(opener)
+    """Whether the first character that is not white space is ``opener``."""
+    return body.rlike(rf"\A\s*[{opener}]")
 
 
 def envelope(body: Column) -> Column:
@@ -44,7 +53,7 @@ def rendered_url(body: Column, final_url: Column, request_url: Column) -> Column
 def ajax_html(body: Column) -> Column:
     """``data`` of the last element of a JSON command array; NULL otherwise."""
     parsed = F.from_json(body, "array<struct<data:string>>")
-    return F.when(_is_json(body, "["), F.try_element_at(parsed, F.lit(-1))["data"])
+    return F.when(_is_json(body, r"\["), F.try_element_at(parsed, F.lit(-1))["data"])
 
 
 def read_pages(fetch_log: DataFrame) -> DataFrame:

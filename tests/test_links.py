@@ -58,3 +58,18 @@ def test_robots_longest_prefix_and_allow_ties(spark):
     for limit in (200_000, 0):
         got = {r.pos: r.allowed for r in robots_allowed(cards, rules, limit=limit).collect()}
         assert got == {1: False, 2: True, 3: True, 4: True}
+
+
+def test_links_are_seen_as_a_browser_sees_them(spark):
+    base = "https://a.example/news/list?page=1#top"
+    expected = {"http://[insert link]/x": None, " b.html \n": "https://a.example/news/b.html", "b?": "https://a.example/news/b?", "": "https://a.example/news/list?page=1"}
+    df = spark.createDataFrame([(base, href) for href in expected], "base string, href string")
+    assert {row["href"]: row["url"] for row in df.select("href", resolve(F.col("base"), F.col("href")).alias("url")).collect()} == expected
+
+
+def test_envelopes_open_after_any_white_space(spark):
+    from newsforge.sources.pages import ajax_html, rendered_html
+
+    for lead in ("\n", "\t", " " * 100, ""):
+        df = spark.createDataFrame([(lead + '{"html": "<p>x</p>"}', lead + '[{"data": "a"}, {"data": "b"}]')], "page string, reply string")
+        assert tuple(df.select(rendered_html(F.col("page")), ajax_html(F.col("reply"))).first()) == ("<p>x</p>", "b")

@@ -88,8 +88,19 @@ def test_streaming_matches_batch(spark, folder, tmp_path):
     batch = jobs.union_sites(spark, folder).where(F.col("site").isin(*STREAM_SITES))
     key = ["crawl_id", "page_seq", "pos"]
     assert got.count() == got.select(*key).distinct().count()
-    assert got.exceptAll(batch).count() == 0
-    assert batch.count() > 0 and got.count() >= 0.9 * batch.count()
+    assert batch.count() > 0
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_reports_add_up(spark, folder):
+    news = jobs.union_sites(spark, folder)
+    days = jobs.news_by_day(spark, folder).collect()
+    assert sum(row["records"] for row in days) == news.count()
+    assert {row["undated_share"] for row in days if row["site"] == "unep"} <= {1.0}
+    fields = jobs.field_coverage(spark, folder)
+    assert fields.where("filled > records").count() == 0
+    assert fields.where("field = 'title'").agg(F.sum("records")).first()[0] == news.count()
+    assert fields.count() == 7 * spark.read.parquet(f"{folder}/crawl_runs.parquet").count()
 
 
 def test_plan_has_no_row_python_udf_or_cartesian_product(spark, folder):
