@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from newsforge.llm.kept import kept
-from newsforge.llm.piece_codes import WORDS, PieceCodes, as_bytes, load_tokenizer
+from newsforge.llm.piece_codes import PLAIN, WORDS, PieceCodes, as_bytes, load_tokenizer, plain_writer
 
 
 class MergeAutomaton:
@@ -72,7 +72,7 @@ class MergeAutomaton:
         states: list[tuple[int, int]] = [(-1, 0)]  # after so many characters: the token read last, and where it began
         for end in range(1, size + 1):
             stop = end if end < size else len(text)
-            for start in range(max(0, end - self.longest), end):
+            for start in range(end - 1, max(0, end - self.longest) - 1, -1):
                 token = self.ids.get(text[start:stop])
                 if token is not None and (start == 0 or self.goes_on(states[start][0], token)):
                     states.append((token, start))
@@ -94,15 +94,18 @@ class AutomatonTokenizer:
             raise ValueError("only tokenizer files without a decoder are supported")
         tokenizer, model = load_tokenizer(path), described["model"]
         self.normalize = tokenizer.normalizer.normalize_str
+        self.write = plain_writer(tokenizer)
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.automaton = MergeAutomaton(model["vocab"], [tuple(pair) for pair in model["merges"]], model["end_of_word_suffix"] or "")
         self.special = {token["content"]: token["id"] for token in described["added_tokens"]}
         self.special_tokens = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         labels = {number: token for token, number in [*model["vocab"].items(), *self.special.items()]}
         self.labels = [labels.get(i, "") for i in range(max(labels) + 1)]
-        self.codes = PieceCodes(WORDS, lambda pieces: [as_bytes(self.word_ids(piece)) for piece in pieces])
+        self.codes = PieceCodes(WORDS, lambda piece: as_bytes(self.word_ids(piece)))
 
     def word_ids(self, piece: str) -> list[int]:
+        if plain := PLAIN.fullmatch(piece):
+            return self.automaton.encode(self.write(plain))
         ids = []
         for part in self.special_tokens.split(piece):
             if part in self.special:

@@ -22,28 +22,34 @@ WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SPACED_WORDS = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 
 
+#: A word of letters that normalising changes in case at most, and that no tokenizer splits before merging.
+PLAIN = re.compile("( ?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)")
+
+
 def as_bytes(ids: Iterable[int]) -> bytes:
     ids = list(ids)
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class PieceCodes:
-    """Encodes texts piece by piece and remembers up to ``room`` pieces between calls."""
+class PieceCodes(dict):
+    """Encodes texts piece by piece and remembers about ``room`` pieces from one call to the next."""
 
-    def __init__(self, split: re.Pattern, encode: Callable[[list[str]], list[bytes]], room: int = 400_000):
+    def __init__(self, split: re.Pattern, encode: Callable[[str], bytes], room: int = 400_000):
+        super().__init__()
         self.split, self.encode, self.room = split, encode, room
-        self.known: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece[-1] in ".," and PLAIN.fullmatch(piece, 0, len(piece) - 1):  # tokenizers split word and mark themselves
+            ids = self[piece[:-1]] + self[piece[-1]]
+        else:
+            ids = self.encode(piece)
+        self[piece] = ids
+        return ids
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        pieces = [self.split.findall(text) for text in texts]
-        new = set().union(*pieces).difference(self.known) if pieces else set()
-        if len(self.known) + len(new) > self.room:
-            self.known.clear()
-            new = set().union(*pieces)
-        new = list(new)
-        self.known.update(zip(new, self.encode(new)))
-        known = self.known
-        return [b"".join([known[piece] for piece in row]) for row in pieces]
+        if len(self) > self.room:
+            self.clear()
+        return [b"".join([self[piece] for piece in self.split.findall(text)]) for text in texts]
 
 
 def load_tokenizer(path: str):
@@ -57,6 +63,21 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def plain_writer(tokenizer) -> Callable[[re.Match], str]:
+    """How the tokenizer writes a plain word before merging: its case, letters beyond ASCII, and the space before it."""
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+    letters = {code: split(chr(code))[0][0] for code in (*range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100))}
+    space = split(" a")[0][0][:-1]
+
+    def write(word: re.Match) -> str:
+        text = word[2].lower() if lowers else word[2]
+        text = text if text.isascii() else text.translate(letters)
+        return space + text if word[1] else text
+
+    return write
+
+
 def library_codes(path: str) -> PieceCodes:
     """Piece codes of a tokenizer file, kept for all batches of a Python worker."""
     return kept(("piece codes", path), lambda: _library_codes(path))
@@ -66,9 +87,8 @@ def _library_codes(path: str) -> PieceCodes:
     """Piece codes by a tokenizer file.
 
     Pieces go through the tokenizer's own steps one by one, which costs a third
-    of a whole encoding; only pieces that may hold an added token need that. A plain
-    English word passes normalising and splitting as it is but for case and
-    the space before it.
+    of a whole encoding; only pieces that may hold an added token need that. Plain
+    words go straight to its merges.
     """
     tokenizer = load_tokenizer(path)
     ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
@@ -76,15 +96,13 @@ def _library_codes(path: str) -> PieceCodes:
     added = re.compile("|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
     model, split = tokenizer.model, tokenizer.pre_tokenizer.pre_tokenize_str
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-    space = split(" a")[0][0][:1]  # how the tokenizer writes a space within a token
+    write = plain_writer(tokenizer)
 
     def encode(piece: str) -> bytes:
-        word = piece[1:] if piece[0] == " " else piece
-        if word.isascii() and word.isalpha():
-            text = normalize(word) if word != word.lower() else word
-            return as_bytes([token.id for token in model.tokenize(space + text if word is not piece else text)])
+        if word := PLAIN.fullmatch(piece):
+            return as_bytes([token.id for token in model.tokenize(write(word))])
         if added.search(piece):
             return as_bytes(ids(piece))
         return as_bytes([token.id for text, _ in split(normalize(piece)) for token in model.tokenize(text)])
 
-    return PieceCodes(SPACED_WORDS if keeps_space else WORDS, lambda pieces: list(map(encode, pieces)))
+    return PieceCodes(SPACED_WORDS if keeps_space else WORDS, encode)
