@@ -25,6 +25,9 @@ from pyspark.sql import DataFrame, functions as F
 from newsforge.llm.kept import kept
 from newsforge.llm.piece_codes import PLAIN, WORDS, PieceCodes, as_bytes, load_tokenizer, plain_writer
 
+#: States after so many characters of a word are kept for other words that begin alike.
+SHARED_CHARACTERS = 5
+
 
 class MergeAutomaton:
     """Tokens are states; ``goes_on`` is the transition table."""
@@ -39,6 +42,7 @@ class MergeAutomaton:
             self.removed[u, v] = merge
             self.gadgets[vocabulary[left + right]] = merge, u, v
         self.table: dict[tuple[int, int], bool] = {}
+        self.beginnings: dict[str, tuple[int, int]] = {}  # states that many words pass through
 
     def goes_on(self, state: int, token: int) -> bool:
         """Whether ``token`` may follow ``state``."""
@@ -62,6 +66,20 @@ class MergeAutomaton:
                 return True
         return False
 
+    def _read(self, text: str, states: list[tuple[int, int]], end: int, stop: int) -> tuple[int, int]:
+        """The state after character ``end``, which with a word's closing mark ends at ``stop``."""
+        ids, table = self.ids, self.table
+        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+            token = ids.get(text[start:stop])
+            if token is None:
+                continue
+            if start == 0:
+                return token, 0
+            arc = states[start][0], token
+            if table[arc] if arc in table else self.goes_on(*arc):
+                return token, start
+        raise ValueError(f"no token ends {text[:stop]!r}")
+
     def encode(self, word: str) -> list[int]:
         """Ids of one pre-split word. Characters that the vocabulary lacks are left out."""
         word = [c for c in word if c in self.ids]
@@ -69,14 +87,19 @@ class MergeAutomaton:
             return []
         word[-1] += self.word_end
         size, text = len(word), "".join(word)
+        if len(self.beginnings) >= self.room:
+            self.beginnings.clear()
         states: list[tuple[int, int]] = [(-1, 0)]  # after so many characters: the token read last, and where it began
-        for end in range(1, size + 1):
-            stop = end if end < size else len(text)
-            for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-                token = self.ids.get(text[start:stop])
-                if token is not None and (start == 0 or self.goes_on(states[start][0], token)):
-                    states.append((token, start))
-                    break
+        for end in range(1, size):
+            if end > SHARED_CHARACTERS:
+                states.append(self._read(text, states, end, end))
+                continue
+            beginning = text[:end]
+            state = self.beginnings.get(beginning)
+            if state is None:
+                state = self.beginnings[beginning] = self._read(text, states, end, end)
+            states.append(state)
+        states.append(self._read(text, states, size, len(text)))
         path, at = [], size
         while at:
             token, at = states[at]
