@@ -26,7 +26,7 @@ SHARD_SCHEMA = "part int, shard int, doc_ids array<long>, sizes array<long>, n_i
 def _frequent(codes: np.ndarray, n_symbols: int, least: int, room: int) -> tuple[np.ndarray, np.ndarray]:
     """Frequent pairs of which no symbol is the left one here and the right one there, so they cannot overlap."""
     ordered = np.sort(codes)
-    edges = np.flatnonzero(np.diff(ordered, prepend=ordered[:1] - 1, append=ordered[-1:] + 1))
+    edges = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, [len(ordered)]])
     counts = np.diff(edges)
     often = np.flatnonzero(counts >= least)
     often = often[np.argsort(-counts[often], kind="stable")][:room]
@@ -46,19 +46,20 @@ def _frequent(codes: np.ndarray, n_symbols: int, least: int, room: int) -> tuple
 
 def compress(ids: np.ndarray, n_letters: int, rounds: int = 8, least: int = 8, most_symbols: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
     """Rules (pairs of symbols; rule i makes symbol ``n_letters + i``) and the remaining symbols."""
-    symbols, rules = ids.astype(np.int64), [np.zeros((0, 2), np.int64)]
+    narrow = max(n_letters, most_symbols) <= 1 << 16  # a pair of symbols fits in 32 bits
+    symbols, rules = ids.astype(np.uint32 if narrow else np.int64), [np.zeros((0, 2), np.int64)]
     made = n_letters
     for _ in range(rounds):
         if len(symbols) < 2 or made >= most_symbols:
             break
-        codes = symbols[:-1] * made + symbols[1:]
+        codes = symbols[:-1] * symbols.dtype.type(made) + symbols[1:]
         left, right = _frequent(codes, made, least, min(2048, most_symbols - made))
         if not len(left):
             break
         opens, closes = np.zeros(made, bool), np.zeros(made, bool)
         opens[left], closes[right] = True, True
         at = np.flatnonzero(opens[symbols[:-1]] & closes[symbols[1:]])
-        chosen = left * made + right
+        chosen = (left * made + right).astype(codes.dtype)
         rule = np.minimum(np.searchsorted(chosen, codes[at]), len(chosen) - 1)
         real = chosen[rule] == codes[at]
         at, rule = at[real], rule[real]
@@ -93,6 +94,19 @@ def expand(symbols: np.ndarray, rules: np.ndarray, rule_widths: np.ndarray, n_le
     first, last = int(np.searchsorted(ends, start, "right")), int(np.searchsorted(ends, stop, "left")) + 1
     skipped = int(ends[first - 1]) if first else 0
     symbols = symbols[first:last]
+    letters, begins = _spelled_out(rules, n_letters), np.cumsum(rule_widths) - rule_widths
+    size = width[symbols]
+    at = np.cumsum(size) - size
+    ids = np.repeat(symbols, size)
+    made = ids >= n_letters
+    within = np.arange(len(ids)) - np.repeat(at, size)
+    ids[made] = letters[begins[ids[made] - n_letters] + within[made]]
+    return ids[start - skipped : stop - skipped].astype(np.uint32)
+
+
+def _spelled_out(rules: np.ndarray, n_letters: int) -> np.ndarray:
+    """The ids that each rule's symbol stands for, one rule after another."""
+    symbols = rules.ravel()
     while (big := symbols >= n_letters).any():
         size = np.where(big, 2, 1)
         at = np.cumsum(size) - size
@@ -101,7 +115,7 @@ def expand(symbols: np.ndarray, rules: np.ndarray, rule_widths: np.ndarray, n_le
         pairs = rules[symbols[big] - n_letters]
         out[at[big]], out[at[big] + 1] = pairs[:, 0], pairs[:, 1]
         symbols = out
-    return symbols[start - skipped : stop - skipped].astype(np.uint32)
+    return symbols
 
 
 def _packed(numbers: np.ndarray) -> bytes:
