@@ -23,11 +23,11 @@ from newsforge.plans.listing import broadcast_if_small, next_link_starts, planne
 from newsforge.profiles import (
     ARTICLE_SCHEMA,
     CARD_SCHEMA,
-    UNHABITAT_NEXT,
+    RENDERED_SITES,
     Listing,
     SiteProfile,
 )
-from newsforge.sources.pages import RENDERED_SITES, ajax_html, envelope, rendered_html, rendered_url
+from newsforge.sources.pages import ajax_html, envelope, rendered_html, rendered_url
 from newsforge.sources.tables import CrawlTables
 
 REQUEST_KEY = ["crawl_id", "request_url", "method", "form_body", "variant"]
@@ -93,6 +93,7 @@ def extract_captures(tables: CrawlTables, profiles: list[SiteProfile], with_mark
     """Every 2xx capture of the profiles' sites reduced to cards (listings) and an article struct."""
     sites = [p.site for p in profiles]
     next_sites = [p.site for p in profiles if p.paging == "next"]
+    rendered = F.col("site").isin(*[p.site for p in profiles if p.rendered])
     log = tables.fetch_log.where(F.col("site").isin(*sites) & is_ok(F.col("status"))).select(
         "attempt_id", "crawl_id", "site", "request_url", "method", "form_body", "variant", "attempt",
         "fetched_at", "final_url", "referer", "body",
@@ -119,11 +120,11 @@ def extract_captures(tables: CrawlTables, profiles: list[SiteProfile], with_mark
     # Open the page first, in its own projection, so that an envelope's JSON is parsed once
     # per capture and only the page HTML reaches the Python worker.
     unwrapped = tagged.select(
-        "*", F.when(F.col("site").isin(*RENDERED_SITES), envelope(F.col("body"))).alias("_env")
+        "*", F.when(rendered, envelope(F.col("body"))).alias("_env")
     ).select(
         *[c for c in tagged.columns if c != "body"],
         F.when(F.col("_env").isNotNull(), F.col("_env.html"))
-        .when(F.col("site").isin(*RENDERED_SITES), F.col("body"))
+        .when(rendered, F.col("body"))
         .when(F.col("method") == "POST", ajax_html(F.col("body")))
         .otherwise(F.col("body"))
         .alias("html"),
@@ -133,14 +134,13 @@ def extract_captures(tables: CrawlTables, profiles: list[SiteProfile], with_mark
     listing = Listing(xml=F.col("xml"), section=F.col("plan_section"))
     cards = _by_site(profiles, lambda p: p.cards(listing), "array<" + CARD_SCHEMA + ">")
     art = _by_site(profiles, lambda p: p.article(F.col("xml")) if p.article else None, ARTICLE_SCHEMA)
+    next_href = _by_site(profiles, lambda p: first(nodes(F.col("xml"), p.next_link)) if p.next_link else None, "string")
     cols = [
         "attempt_id", "crawl_id", "site", "request_url", "method", "form_body", "variant", "attempt",
         "fetched_at", "final_url", "referer", "page_url", "is_listing", "plan_section", "plan_page_seq",
         F.when(F.col("is_listing"), cards).alias("cards"),
         F.when(F.col("is_listing"), first(nodes(F.col("xml"), "//base/@href"))).alias("base_href"),
-        F.when(F.col("is_listing") & F.col("site").isin(*next_sites), first(nodes(F.col("xml"), UNHABITAT_NEXT))).alias(
-            "next_href"
-        ),
+        F.when(F.col("is_listing"), next_href).alias("next_href"),
         # Article captures are the ones a listing linked to (non-NULL referer); listing
         # pages themselves are not reduced to an article unless a listing linked them.
         F.when(~F.col("is_listing") | F.col("referer").isNotNull(), art).alias("article"),

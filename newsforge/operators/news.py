@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsforge.functions.dates import to_issue_date
@@ -71,14 +71,24 @@ def _without_article(cards: DataFrame) -> DataFrame:
 
 @dataclass
 class NewsJob:
-    """A news extraction run over some sites' crawls. Frames are lazy until written or collected."""
+    """A news extraction run over some sites' crawls. Frames are lazy until written or collected.
+
+    ``on_error`` says what a broken card (no link, no date, a missing part) costs:
+    with "quarantine" itself only, with "abort_page" also the cards after it on its
+    page, which are rejected as ``page_aborted``.
+    """
 
     tables: CrawlTables
     profiles: list[SiteProfile]
+    on_error: str = "quarantine"
     # Extracted captures and card outcomes, computed once per job and kept in the checkpoint folder.
     _captures: DataFrame | None = field(default=None, init=False, repr=False)
     _outcomes: DataFrame | None = field(default=None, init=False, repr=False)
 
+    def __post_init__(self):
+        if self.on_error not in ("quarantine", "abort_page"):
+            raise ValueError(f"unknown on_error {self.on_error!r}")
+
     @classmethod
     def for_sites(cls, tables: CrawlTables, *sites: str) -> "NewsJob":
         return cls(tables, all_profiles(*sites))
@@ -212,15 +222,23 @@ class NewsJob:
         else:
             cards = cards.withColumn("allowed", F.lit(True))
         eligible = F.col("site").isin(*dedupe_sites) & F.col("url").isNotNull() & F.col("onsite")
-        cards = mark_duplicates(cards, eligible)
-        date_sites = _sites(p, lambda x: x.date_required)
+        no_link = F.col("href").isNull() & F.col("site").isin(*offsite_sites)
+        no_date = F.col("site").isin(*_sites(p, lambda x: x.date_required)) & F.col("card.issueTime").isNull()
+        error = F.coalesce(F.col("card.error"), F.lit(False))
+        aborted = F.lit(False)
+        if self.on_error == "abort_page":
+            before = Window.partitionBy("crawl_id", "site", "page_seq").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+            cards = cards.withColumn("aborted", F.coalesce(F.max(no_link | no_date | error).over(before), F.lit(False)))
+            aborted = F.col("aborted")
+        cards = mark_duplicates(cards, eligible & ~aborted)
         reason = (
-            F.when(F.col("href").isNull() & F.col("site").isin(*[x.site for x in p if x.filter_offsite]), "missing_href")
+            F.when(aborted, "page_aborted")
+            .when(no_link, "missing_href")
             .when(~F.col("onsite"), "offsite")
             .when(~F.col("allowed"), "robots")
             .when(F.col("duplicate"), "duplicate")
-            .when(F.col("site").isin(*date_sites) & F.col("card.issueTime").isNull(), "bad_date")
-            .when(F.coalesce(F.col("card.error"), F.lit(False)), "error")
+            .when(no_date, "bad_date")
+            .when(error, "error")
         )
         return cards.withColumn("listing_reason", reason)
 
@@ -301,7 +319,7 @@ class NewsJob:
                 else category_by_position(F.col("pos"), x.category_by_position)
                 if x.category_by_position
                 else F.col("article.category")
-                if x.site == "unicef"
+                if x.category_from_article
                 else F.col("card.category")
             ),
         )

@@ -126,6 +126,10 @@ class SiteProfile:
     # How listing pages are chosen: "plan" (every planned page captured ok),
     # "chain" (planned pages until the first missing one) or "next" (next links).
     paging: str = "plan"
+    # Where a page's link to the next one stands, for paging "next".
+    next_link: str | None = None
+    # Whether captures come from a browser-rendering service, in its envelope.
+    rendered: bool = False
     resolve_links: bool = True
     filter_offsite: bool = True
     dedupe: bool = True
@@ -140,6 +144,8 @@ class SiteProfile:
     url_after_redirect: bool = False
     # Category read from the listing page URL (its last path segment).
     category_from_url: bool = False
+    # Category read from the article page instead of the card.
+    category_from_article: bool = False
     # Category by card position: cards up to this number are events, later ones articles.
     category_by_position: int | None = None
     # Output columns: "full" nine fields, or "title_article" (title and article text only).
@@ -167,6 +173,7 @@ def _adb_fields(f: Column, page: Listing) -> dict:
 
 ADB = SiteProfile(
     site="adb",
+    rendered=True,
     organization="Asian Development Bank",
     agency="ADB",
     cards=cards_of('//div[@class="views-list"]/ul/li', _adb_fields),
@@ -211,6 +218,7 @@ def _aiib_cards(page: Listing) -> Column:
 
 AIIB = SiteProfile(
     site="aiib",
+    rendered=True,
     organization="Asian Infrastructure Investment Bank",
     agency="AIIB",
     cards=_aiib_cards,
@@ -414,6 +422,7 @@ def _oecd_fields(f: Column, page: Listing) -> dict:
 
 OECD = SiteProfile(
     site="oecd",
+    rendered=True,
     organization="Organization for Economic Co-operation and Development",
     agency="OECD",
     cards=cards_of('//div[@class="span-19 last"]//li[@class="row item"]', _oecd_fields, {"category": "Publications & Documents"}),
@@ -445,6 +454,7 @@ def category_by_position(pos: Column, cut: int = 16) -> Column:
 
 UNCITRAL = SiteProfile(
     site="uncitral",
+    rendered=True,
     # The agency name is the one this feed has always carried.
     agency="Industrial Development Organization",
     cards=cards_of('//div[@class="view-content"]//div[contains(@class,"views-row")]', _uncitral_fields),
@@ -500,9 +510,6 @@ UNESCAP = SiteProfile(
 )
 
 
-UNHABITAT_NEXT = '//li[@class="pager__item--next"]/a/@href'
-
-
 def _unhabitat_fields(f: Column, page: Listing) -> dict:
     title = first_node(f, "./h4/a/text()")
     raw_date = first_node(f, "./p[2]/text()")
@@ -524,6 +531,7 @@ UNHABITAT = SiteProfile(
         detail=T.text_paragraphs(blocks(xml, '//div[@class="field__item"]//div[@class="container"]//p'))
     ),
     paging="next",
+    next_link='//li[@class="pager__item--next"]/a/@href',
     obeys_robots=True,
     abstract_from_body=100,
     url_after_redirect=True,
@@ -572,6 +580,7 @@ UNICEF = SiteProfile(
     agency="United Nations International Children‘s Emergency Fund",
     cards=cards_of('//div[@class="list-content"]', _unicef_fields),
     article=_unicef_article,
+    category_from_article=True,
 )
 
 
@@ -596,6 +605,7 @@ def _unido_fields(f: Column, page: Listing) -> dict:
 
 UNIDO = SiteProfile(
     site="unido",
+    rendered=True,
     agency="Industrial Development Organization",
     cards=cards_of('//div[contains(@class, "view view-news")]//div[@class="views-row"]', _unido_fields, {"category": "News articles"}),
     article=lambda xml: article(detail=T.clean_text(T.text_spaced(blocks(xml, UNIDO_BODY)), ("delete_nbsp",))),
@@ -729,6 +739,7 @@ def _wto_fields(f: Column, page: Listing) -> dict:
 
 WTO = SiteProfile(
     site="wto",
+    rendered=True,
     agency="World Trade Organization",
     cards=cards_of('//div[@class="centerCol"]//div[@class="row"]', _wto_fields),
     article=lambda xml: article(detail=T.fill_placeholder(T.text_tight(blocks(xml, '//div[@id="mainContent"]//p')))),
@@ -789,3 +800,7 @@ PROFILES: dict[str, SiteProfile] = {
 def profiles(*sites: str) -> list[SiteProfile]:
     """Profiles for the given sites, or all of them."""
     return [PROFILES[s] for s in sites] if sites else list(PROFILES.values())
+
+
+#: Sites whose captures come from a browser-rendering service.
+RENDERED_SITES = tuple(p.site for p in PROFILES.values() if p.rendered)

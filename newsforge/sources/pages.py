@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from newsforge.functions.urls import request_key
 from newsforge.plans.listing import broadcast_if_small
-
-# Sites whose captures come from a browser-rendering service.
-RENDERED_SITES = ("adb", "aiib", "oecd", "uncitral", "unido", "wto")
+from newsforge.profiles import RENDERED_SITES
 
 
 def distinct_attempts(fetch_log: DataFrame) -> DataFrame:

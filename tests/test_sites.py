@@ -6,9 +6,10 @@ from dataclasses import dataclass, field
 
 import pytest
 
+from newsforge.functions.select import blocks, first, nodes
+from newsforge.functions.text import text_tight
 from newsforge.operators.news import NewsJob
-from newsforge.profiles import PROFILES, profiles
-from newsforge.sources.pages import RENDERED_SITES
+from newsforge.profiles import PROFILES, RENDERED_SITES, SiteProfile, article, cards_of, first_node, profiles
 from newsforge.sources.tables import (
     CRAWL_RUNS_SCHEMA,
     FETCH_LOG_SCHEMA,
@@ -260,16 +261,16 @@ SITES = {
 }
 
 
-def _tables(spark):
+def _tables(spark, sites=SITES, rendered=RENDERED_SITES):
     log, runs, plans = [], [], []
-    for crawl_id, (site, case) in enumerate(SITES.items(), 1):
+    for crawl_id, (site, case) in enumerate(sites.items(), 1):
         root = f"https://{site}.test"
         variant = int(site == "unicef")
         method, form, template = ("POST", "view=x&page={}", f"{root}/list") if site == "unescap" else ("GET", None, f"{root}/list?page={{}}")
         last_page = {"unep": 2, "unhabitat": 4, "unescap": 1}.get(site, 0)
 
         def capture(url, html, method="GET", form=None, variant=0, referer=None, final_url=None):
-            if site in RENDERED_SITES:
+            if site in rendered:
                 html = json.dumps({"html": html, "url": final_url or url})
             elif method == "POST":
                 html = json.dumps([{"command": "settings"}, {"command": "insert", "data": html}])
@@ -285,8 +286,8 @@ def _tables(spark):
         spark.createDataFrame(log, FETCH_LOG_SCHEMA),
         spark.createDataFrame(runs, CRAWL_RUNS_SCHEMA),
         spark.createDataFrame(plans, LISTING_PLANS_SCHEMA),
-        spark.createDataFrame([(site, f"{site}.test") for site in SITES], SITE_DOMAINS_SCHEMA),
-        spark.createDataFrame([(f"{site}.test", "/private/", False) for site in SITES], ROBOTS_RULES_SCHEMA),
+        spark.createDataFrame([(site, f"{site}.test") for site in sites], SITE_DOMAINS_SCHEMA),
+        spark.createDataFrame([(f"{site}.test", "/private/", False) for site in sites], ROBOTS_RULES_SCHEMA),
     )
 
 
@@ -336,3 +337,46 @@ def test_organizations_and_local_crawl_date(results):
 
 def test_every_site_is_tested():
     assert set(SITES) | {"adb"} == set(PROFILES)
+
+
+def test_new_site_is_one_profile(spark):
+    link = lambda card, page: {"title": first_node(card, "./a/text()"), "href": first_node(card, "./a/@href")}
+    press = SiteProfile(
+        site="press",
+        agency="Press",
+        rendered=True,
+        paging="next",
+        next_link='//a[@rel="next"]/@href',
+        cards=cards_of("//li", link),
+        article=lambda xml: article(detail=text_tight(blocks(xml, "//p")), category=first(nodes(xml, "//h4/text()"))),
+        category_from_article=True,
+        date_required=False,
+    )
+    case = Site(
+        {"": '<ul><li><a href="/a">A</a></li></ul><a rel="next" href="?page=1">Next</a>', "?page=1": '<ul><li><a href="/b">B</a></li></ul>'},
+        {path: f"<h4>Topic</h4><p>Text {path}</p>" for path in ("/a", "/b")},
+        [],
+        [],
+    )
+    tables = _tables(spark, {"press": case}, rendered=("press",))
+    tables = CrawlTables(
+        tables.fetch_log,
+        tables.crawl_runs,
+        spark.createDataFrame([("press", None, "https://press.test/list", None, 0, 4, "GET", None, 0)], LISTING_PLANS_SCHEMA),
+        tables.site_domains,
+        tables.robots_rules,
+    )
+    news = NewsJob(tables, [press]).news().orderBy("page_seq").collect()
+    assert [(r.page_seq, r.title, r.category, r.detail) for r in news] == [(0, "A", "Topic", "Text /a\n"), (1, "B", "Topic", "Text /b\n")]
+
+
+def test_broken_card_may_end_its_page(spark):
+    card = lambda path, teaser: (
+        f'<li class="row item"><div class="left"><p class="date">5-May-2020</p></div><div class="block"><h4><a href="{path}">T</a></h4>{teaser}</div></li>'
+    )
+    teaser = '<p class="content">Outlook</p>'
+    page = f'<div class="span-19 last"><ul>{card("/a", teaser)}{card("/b", "")}{card("/c", teaser)}</ul></div>'
+    tables = _tables(spark, {"oecd": Site({"": page}, {path: "<p>x</p>" for path in ("/a", "/b", "/c")}, [], [])})
+    outcome = lambda **mode: {r.pos: r.reason for r in NewsJob(tables, profiles("oecd"), **mode).stored_outcomes().collect()}
+    assert outcome() == {1: None, 2: "error", 3: None}
+    assert outcome(on_error="abort_page") == {1: None, 2: "error", 3: "page_aborted"}
