@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from newsforge.llm.kept import kept
-from newsforge.llm.piece_codes import PLAIN, WORDS, PieceCodes, as_bytes, load_tokenizer, plain_writer
+from newsforge.llm.piece_codes import BLOCK_BYTES, PLAIN, PieceCodes, as_bytes, joined, load_tokenizer, plain_writer, words
 
 #: States after so many characters of a word are kept for other words that begin alike.
 SHARED_CHARACTERS = 5
@@ -41,16 +41,16 @@ class MergeAutomaton:
             u, v = vocabulary[left], vocabulary[right]
             self.removed[u, v] = merge
             self.gadgets[vocabulary[left + right]] = merge, u, v
-        self.table: dict[tuple[int, int], bool] = {}
+        self.table: dict[int, bool] = {}  # by state and token in one number
         self.beginnings: dict[str, tuple[int, int]] = {}  # states that many words pass through
 
     def goes_on(self, state: int, token: int) -> bool:
         """Whether ``token`` may follow ``state``."""
-        found = self.table.get((state, token))
+        found = self.table.get(state << 32 | token)
         if found is None:
             if len(self.table) >= self.room:
                 self.table.clear()
-            found = self.table[state, token] = self._arc(state, token)
+            found = self.table[state << 32 | token] = self._arc(state, token)
         return found
 
     def _arc(self, state: int, token: int) -> bool:
@@ -68,15 +68,16 @@ class MergeAutomaton:
 
     def _read(self, text: str, states: list[tuple[int, int]], end: int, stop: int) -> tuple[int, int]:
         """The state after character ``end``, which with a word's closing mark ends at ``stop``."""
-        ids, table = self.ids, self.table
+        token_of, known = self.ids.get, self.table.get
         for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-            token = ids.get(text[start:stop])
+            token = token_of(text[start:stop])
             if token is None:
                 continue
             if start == 0:
                 return token, 0
-            arc = states[start][0], token
-            if table[arc] if arc in table else self.goes_on(*arc):
+            state = states[start][0]
+            may = known(state << 32 | token)
+            if may or may is None and self.goes_on(state, token):
                 return token, start
         raise ValueError(f"no token ends {text[:stop]!r}")
 
@@ -123,8 +124,8 @@ class AutomatonTokenizer:
         self.special = {token["content"]: token["id"] for token in described["added_tokens"]}
         self.special_tokens = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         labels = {number: token for token, number in [*model["vocab"].items(), *self.special.items()]}
-        self.labels = [labels.get(i, "") for i in range(max(labels) + 1)]
-        self.codes = PieceCodes(WORDS, lambda piece: as_bytes(self.word_ids(piece)))
+        self.labels = pa.array([labels.get(i, "").encode() + b" " for i in range(max(labels) + 1)], pa.large_binary())
+        self.codes = PieceCodes(words, lambda piece: as_bytes(self.word_ids(piece)))
 
     def word_ids(self, piece: str) -> list[int]:
         if plain := PLAIN.fullmatch(piece):
@@ -138,13 +139,13 @@ class AutomatonTokenizer:
                     ids += self.automaton.encode(word)
         return ids
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         return self.codes(texts)
 
-    def decode(self, ids: bytes) -> str:
-        """The labels of the path, joined by spaces."""
-        labels = self.labels
-        return " ".join([labels[i] for i in np.frombuffer(ids, "<u4").tolist()])
+    def decode(self, texts: list[bytes]) -> list[bytes]:
+        """The labels of each path, joined by spaces, in UTF-8."""
+        bounds = np.cumsum([0, *(len(ids) // 4 for ids in texts)])
+        return [text[:-1] for text in joined(self.labels, pa.array(np.frombuffer(b"".join(texts), "<u4")), bounds)]
 
 
 def automaton_tokenizer(path: str) -> AutomatonTokenizer:
@@ -164,9 +165,9 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_column: str = "do
     def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = automaton_tokenizer(tokenizer_path)
         for batch in batches:
-            for block in text_blocks(batch):
-                ids = tokenizer.encode(block.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(ids, pa.binary()), pa.array(map(tokenizer.decode, ids), pa.string())], ["id", "ids", "decoded"])
+            for block in text_blocks(batch, size=BLOCK_BYTES):
+                ids = tokenizer.encode(block.column("text"))
+                yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(ids, pa.binary()), pa.array(tokenizer.decode(ids), pa.binary()).cast(pa.string())], ["id", "ids", "decoded"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     id_type = docs.schema[id_column].dataType.simpleString()

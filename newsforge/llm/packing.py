@@ -24,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from newsforge.llm.piece_codes import as_bytes, library_codes
+from newsforge.llm.piece_codes import BLOCK_BYTES, as_bytes, library_codes
 from newsforge.llm.rolling import text_blocks
 
 #: Items in the set that fillings are evolved on, and rows of a block that one task packs.
@@ -43,9 +43,9 @@ def cut_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, end = library_codes(tokenizer_path), as_bytes([end_id])
         for batch in batches:
-            for block in text_blocks(batch):
+            for block in text_blocks(batch, size=BLOCK_BYTES):
                 rows = []
-                for place, ids in enumerate(codes(block.column("text").to_pylist())):
+                for place, ids in enumerate(codes(block.column("text"))):
                     ids += end
                     size = len(ids) // 4
                     starts = [0, *range(size % capacity or capacity, size, capacity)]

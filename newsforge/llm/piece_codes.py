@@ -1,9 +1,9 @@
 """Token ids of texts from the ids of their pieces.
 
 Tokenizers split a text before they merge anything, so a text's ids are those of its
-pieces in order. Each distinct piece is encoded once and then looked up, which
-is many times faster than encoding running text. Ids are unsigned 32-bit
-little-endian numbers.
+pieces in order. A block of texts is cut into pieces by array operations; each distinct
+piece is encoded once, and the ids of all pieces are laid out by their places in
+that dictionary. Ids are unsigned 32-bit little-endian numbers.
 """
 
 from __future__ import annotations
@@ -13,17 +13,56 @@ import re
 import struct
 from collections.abc import Callable, Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from newsforge.llm.kept import kept
+from newsforge.llm.rolling import is_space, text_bytes
+
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+#: A word of letters that normalising changes in case at most, and that no tokenizer splits before merging.
+PLAIN = re.compile(f"( ?)([{_LETTERS}]+)")
+#: Such a word and the marks after it, which tokenizers split from it.
+MARKED = re.compile(f"( ?[{_LETTERS}]+)([!-/:-@\\[-`{{-~]+)")
+#: Texts encoded at once hold about so many bytes: the more, the fewer lookups of frequent pieces.
+BLOCK_BYTES = 1 << 23
+#: First two UTF-8 bytes of the characters among which white space beyond ASCII is found; the first has two bytes, the others three.
+_WIDE_SPACES = (0xC285, 0xC2A0), (0xE19A, 0xE280, 0xE281, 0xE380)
 
-_SPACES = "".join(map(chr, (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
-#: For tokenizers that drop white space: every word alone.
-WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-#: For tokenizers that keep it: every word with the white space before it.
-SPACED_WORDS = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 
+def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """For tokenizers that drop white space: all words, and the bounds of each text among them."""
+    lists = pc.ascii_split_whitespace(texts.fill_null(""))
+    return lists.flatten(), lists.offsets.to_numpy()
 
-#: A word of letters that normalising changes in case at most, and that no tokenizer splits before merging.
-PLAIN = re.compile("( ?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)")
+
+def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """For tokenizers that keep it: all words with the white space before them, and the bounds of each text among them.
+
+    A run of white space is never cut, whatever characters it is made of.
+    """
+    data, bounds = text_bytes(texts)
+    space = is_space(data)
+    at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    within = data[at - 1] >= 0x80  # such places may stand inside a run of white space
+    wide = at[within]
+    pair = lambda back: (data[np.maximum(wide - back, 0)].astype(np.int32) << 8) | data[np.maximum(wide - back + 1, 0)]
+    within[within] = np.isin(pair(2), _WIDE_SPACES[0]) | np.isin(pair(3), _WIDE_SPACES[1])
+    at = at[~within]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[at] = cut[bounds] = True
+    cuts = np.flatnonzero(cut)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
+    return pieces, np.searchsorted(cuts, bounds)
+
+
+def joined(values: pa.Array, places: pa.Array, bounds: np.ndarray) -> list[bytes]:
+    """The values at ``places``, laid end to end between every two ``bounds``."""
+    _, offsets, data = values.take(places).buffers()
+    ends = np.frombuffer(offsets, np.int64)[bounds].tolist() if len(places) else [0] * len(bounds)
+    data = memoryview(data or b"")
+    return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 def as_bytes(ids: Iterable[int]) -> bytes:
@@ -32,24 +71,24 @@ def as_bytes(ids: Iterable[int]) -> bytes:
 
 
 class PieceCodes(dict):
-    """Encodes texts piece by piece and remembers about ``room`` pieces from one call to the next."""
+    """Encodes blocks of texts piece by piece and remembers about ``room`` pieces from one call to the next."""
 
-    def __init__(self, split: re.Pattern, encode: Callable[[str], bytes], room: int = 400_000):
+    def __init__(self, split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]], encode: Callable[[str], bytes], room: int = 800_000):
         super().__init__()
         self.split, self.encode, self.room = split, encode, room
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1] in ".," and PLAIN.fullmatch(piece, 0, len(piece) - 1):  # tokenizers split word and mark themselves
-            ids = self[piece[:-1]] + self[piece[-1]]
-        else:
-            ids = self.encode(piece)
-        self[piece] = ids
+        marked = MARKED.fullmatch(piece)
+        ids = self[piece] = self[marked[1]] + self[marked[2]] if marked else self.encode(piece)
         return ids
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def __call__(self, texts: pa.Array) -> list[bytes]:
         if len(self) > self.room:
             self.clear()
-        return [b"".join([self[piece] for piece in self.split.findall(text)]) for text in texts]
+        pieces, bounds = self.split(texts)
+        pieces = pieces.dictionary_encode()
+        codes = pa.array([self[piece] for piece in pieces.dictionary.to_pylist()], pa.large_binary())
+        return joined(codes, pieces.indices, bounds)
 
 
 def load_tokenizer(path: str):
@@ -105,4 +144,4 @@ def _library_codes(path: str) -> PieceCodes:
             return as_bytes(ids(piece))
         return as_bytes([token.id for text, _ in split(normalize(piece)) for token in model.tokenize(text)])
 
-    return PieceCodes(SPACED_WORDS if keeps_space else WORDS, encode)
+    return PieceCodes(spaced_words if keeps_space else words, encode)

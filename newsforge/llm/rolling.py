@@ -78,6 +78,11 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_B
         yield batch.slice(start)
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are white space."""
+    return _SPACE[data]
+
+
 class Words:
     """The words of a block of texts: byte bounds, hashes, and the first word of each text."""
 

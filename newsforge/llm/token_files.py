@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from newsforge.llm.piece_codes import as_bytes, library_codes
+from newsforge.llm.piece_codes import BLOCK_BYTES, as_bytes, library_codes
 from newsforge.llm.rolling import text_blocks
 
 SHARD_IDS = 1 << 20
@@ -152,8 +152,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         schema = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("n_letters", pa.int64()), *((name, pa.binary()) for name in ("rules", "widths", "symbols"))])
         for batch in batches:
-            for block in text_blocks(batch):
-                for doc_id, ids in zip(block.column("id").to_pylist(), codes(block.column("text").to_pylist())):
+            for block in text_blocks(batch, size=BLOCK_BYTES):
+                for doc_id, ids in zip(block.column("id").to_pylist(), codes(block.column("text"))):
                     doc_ids.append(doc_id)
                     texts.append(ids + end)
                     held += len(texts[-1]) // 4

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,13 +199,14 @@ def test_grammar_reads_from_any_place():
 def test_pieces_and_automaton_equal_the_library(name):
     chance, library = random.Random(1), load_tokenizer(tokenizer(name))
     texts = ["", " a  b", "It's  we'LL\t\n\n x ", "<|endoftext|>x <|startoftext|>", "aaaaaaaaaaaa", "日本語 é İ ſ", "a\x00\x1fb\xa0　c  ", *(text or "" for text in made_up_texts())]
-    texts += ["".join(chance.choice("abAB12 '.,\n\té漢<|>") for _ in range(40)) for _ in range(400)]
+    texts += ["a\u2003 \n b\u3000\n\n c\x85  d", "end.  ", "word%%% don't's, it's,", "\u00a0\u00a0 x"]
+    texts += ["".join(chance.choice("abAB12 '.,\n\t\u00a0\u2009é漢<|>") for _ in range(40)) for _ in range(400)]
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
-    assert library_codes(tokenizer(name))(texts) == list(map(as_bytes, expected))
+    assert library_codes(tokenizer(name))(pa.array(texts)) == list(map(as_bytes, expected))
     if name.startswith("word"):
         automaton = merge_automaton.AutomatonTokenizer(tokenizer(name))
-        assert automaton.encode(texts) == list(map(as_bytes, expected))
-        assert [automaton.decode(as_bytes(ids)) for ids in expected] == [library.decode(ids, skip_special_tokens=False) for ids in expected]
+        assert automaton.encode(pa.array(texts)) == list(map(as_bytes, expected))
+        assert automaton.decode(list(map(as_bytes, expected))) == [library.decode(ids, skip_special_tokens=False).encode() for ids in expected]
 
 
 def test_packing_fills_sequences(docs):
