@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from newsforge.functions import dates as D
 from newsforge.functions import text as T
 from newsforge.functions.select import blocks, nodes
-from newsforge.operators import reports
+from newsforge.operators import history, reports
 from newsforge.operators.accounting import crawl_accounting as account_crawls
 from newsforge.operators.attempts import settle_attempts as settle_log
 from newsforge.operators.extract import article_pages, keep_settled
@@ -613,6 +613,22 @@ def field_coverage(spark, folder):
     return reports.field_coverage(union_sites(spark, folder), _table(spark, folder, "crawl_runs"))
 
 
+def news_abort_page(spark, folder):
+    """All sites' records where a broken card ends its listing page."""
+    return news_job(spark, folder).aborting().news()
+
+
+def news_history(spark, folder):
+    """Every version of every article over all crawls, with the time span in which it was current."""
+    return history.news_history(_outcomes(spark, folder), _table(spark, folder, "crawl_runs"))
+
+
+def duplicate_articles(spark, folder):
+    """Articles whose headline changed between crawls, with the headlines in the order of the crawls."""
+    pages = history.headlines(_table(spark, folder, "fetch_log"), list(ARTICLE_SITES))
+    return history.duplicate_articles(_outcomes(spark, folder), _table(spark, folder, "crawl_runs"), pages)
+
+
 # -- incremental and streaming results ----------------------------------------------------------------
 
 

@@ -73,9 +73,10 @@ def _without_article(cards: DataFrame) -> DataFrame:
 class NewsJob:
     """A news extraction run over some sites' crawls. Frames are lazy until written or collected.
 
-    ``on_error`` says what a broken card (no link, no date, a missing part) costs:
-    with "quarantine" itself only, with "abort_page" also the cards after it on its
-    page, which are rejected as ``page_aborted``.
+    ``on_error`` says what a broken card (no date, a missing part, no link where the
+    profile requires one) costs: with "quarantine" itself only, with "abort_page" also
+    the cards after it on its page, and on later pages where a page is asked for only
+    after the last card of the one before. Those are rejected as ``page_aborted``.
     """
 
     tables: CrawlTables
@@ -225,14 +226,18 @@ class NewsJob:
         no_link = F.col("href").isNull() & F.col("site").isin(*offsite_sites)
         no_date = F.col("site").isin(*_sites(p, lambda x: x.date_required)) & F.col("card.issueTime").isNull()
         error = F.coalesce(F.col("card.error"), F.lit(False))
-        aborted = F.lit(False)
+        aborted = broken = F.lit(False)
         if self.on_error == "abort_page":
-            before = Window.partitionBy("crawl_id", "site", "page_seq").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-            cards = cards.withColumn("aborted", F.coalesce(F.max(no_link | no_date | error).over(before), F.lit(False)))
-            aborted = F.col("aborted")
-        cards = mark_duplicates(cards, eligible & ~aborted)
+            required = F.col("href").isNull() & F.col("site").isin(*_sites(p, lambda x: x.link_required))
+            own_page = F.when(F.col("site").isin(*_sites(p, lambda x: x.paging == "plan")), F.col("page_seq"))
+            before = Window.partitionBy("crawl_id", "site", own_page).orderBy("page_seq", "pos").rowsBetween(Window.unboundedPreceding, -1)
+            cards = cards.withColumn("broken", required | no_date | error)
+            cards = cards.withColumn("aborted", F.coalesce(F.max("broken").over(before), F.lit(False)))
+            aborted, broken = F.col("aborted"), F.col("broken")
+        cards = mark_duplicates(cards, eligible & ~aborted & ~broken)
         reason = (
             F.when(aborted, "page_aborted")
+            .when(broken, F.when(no_date, "bad_date").when(error, "error").otherwise("missing_href"))
             .when(no_link, "missing_href")
             .when(~F.col("onsite"), "offsite")
             .when(~F.col("allowed"), "robots")
@@ -377,5 +382,11 @@ class NewsJob:
     def news(self) -> DataFrame:
         return self.news_of(self.stored_outcomes())
 
+    def aborting(self) -> "NewsJob":
+        """The same run with ``on_error="abort_page"``, on the captures extracted already."""
+        job = NewsJob(self.tables, self.profiles, "abort_page")
+        job._captures = self.captures()
+        return job
+
     def rejects(self) -> DataFrame:
         return self.rejects_of(self.stored_outcomes())

@@ -136,6 +136,8 @@ class SiteProfile:
     obeys_robots: bool = False
     # A NULL issueTime rejects the card ("bad_date") when the date rule can fail.
     date_required: bool = True
+    # Whether a card without a link is broken, which ends its page where ``NewsJob.on_error`` says so.
+    link_required: bool = False
     # Take issueTime from the article (Column of the article struct's detail) instead of the card.
     date_from_article: Callable[[Column], Column] | None = None
     # Abstract cut from the article body: number of characters, or None.
@@ -502,6 +504,7 @@ def _unescap_fields(f: Column, page: Listing) -> dict:
 
 UNESCAP = SiteProfile(
     site="unescap",
+    link_required=True,
     agency="Economic and Social Commission for Asia and the Pacific",
     cards=cards_of('//div[@class="item-list"]//ul//li', _unescap_fields, {"category": "news"}),
     article=lambda xml: article(detail=T.text_spaced(blocks(xml, '//div[@class="article-content-wrapper"]//p'))),
@@ -779,6 +782,7 @@ def _youthenvoy_article(xml: Column) -> Column:
 
 YOUTHENVOY = SiteProfile(
     site="youthenvoy",
+    link_required=True,
     agency="Secretary-General’s Envoy on Youth",
     cards=cards_of("//article", _youthenvoy_fields),
     article=_youthenvoy_article,

@@ -380,3 +380,16 @@ def test_broken_card_may_end_its_page(spark):
     outcome = lambda **mode: {r.pos: r.reason for r in NewsJob(tables, profiles("oecd"), **mode).stored_outcomes().collect()}
     assert outcome() == {1: None, 2: "error", 3: None}
     assert outcome(on_error="abort_page") == {1: None, 2: "error", 3: "page_aborted"}
+
+
+def test_broken_card_ends_later_pages_asked_for_after_it(spark):
+    next_link = '<ul><li class="pager__item--next"><a href="?page=1">Next</a></li></ul>'
+    no_link = _unhabitat("/x").replace(' href="/x"', "")
+    undated = _unhabitat("/c").replace("Monday 19 October, 2020", "soon")
+    pages = {"": f'<ul>{_unhabitat("/a")}{no_link}{_unhabitat("/b")}{undated}</ul>{next_link}', "?page=1": f'<ul>{_unhabitat("/d")}</ul>'}
+    body = '<div class="field__item"><div class="container"><p>x</p></div></div>'
+    job = NewsJob(_tables(spark, {"unhabitat": Site(pages, {path: body for path in ("/a", "/b", "/c", "/d")}, [], [])}), profiles("unhabitat"))
+    outcome = lambda run: {(r.page_seq, r.pos): r.reason for r in run.stored_outcomes().collect()}
+    kept = {(0, 1): None, (0, 2): "missing_href", (0, 3): None, (0, 4): "bad_date"}
+    assert outcome(job) == kept | {(1, 1): None}
+    assert outcome(job.aborting()) == kept | {(1, 1): "page_aborted"}
