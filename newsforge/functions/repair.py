@@ -27,8 +27,8 @@ import re
 from html.parser import HTMLParser
 
 POS_ATTR = "_p"
-_POS_WIDTH = 10
-_POS_PLACEHOLDER = f' {POS_ATTR}="{"0" * _POS_WIDTH},{"0" * _POS_WIDTH}"'
+POS_WIDTH = 10
+_POS_PLACEHOLDER = f' {POS_ATTR}="{"0" * POS_WIDTH},{"0" * POS_WIDTH}"'
 
 VOID = frozenset(
     "area base basefont bgsound br col embed hr img input keygen link meta param source track wbr".split()
@@ -390,7 +390,7 @@ def _serialize(root: _Element) -> str:
             piece = f"</{el.tag}>"
             out.append(piece)
             size += len(piece)
-            out[index] = f'<{el.tag} {POS_ATTR}="{start:0{_POS_WIDTH}d},{size - start:0{_POS_WIDTH}d}"{attrs}>'
+            out[index] = f'<{el.tag} {POS_ATTR}="{start:0{POS_WIDTH}d},{size - start:0{POS_WIDTH}d}"{attrs}>'
         elif item is _COMMENT:
             out.append("<!---->")
             size += 7

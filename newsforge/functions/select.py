@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from newsforge.functions.repair import POS_ATTR, repair_html
+from newsforge.functions.repair import POS_ATTR, POS_WIDTH, repair_html
 
 
 @pandas_udf(StringType())
@@ -79,6 +79,14 @@ def fragments(xml: Column, path: str) -> Column:
     return _cut(xml, _positions(xml, path), F.lit(0))
 
 
+def first_element(xml: Column, tag: str) -> Column:
+    """Markup of the first ``tag`` element of a repaired page, found by its stamp without parsing; NULL where none is."""
+    opening = f'<{tag} {POS_ATTR}="'
+    start = F.instr(xml, opening)
+    length = F.substring(xml, start + len(opening) + POS_WIDTH + 1, POS_WIDTH).cast("int")
+    return F.when(start > 0, F.substring(xml, start, length))
+
+
 def sub_fragments(frag: Column, path: str) -> Column:
     """``fragments`` inside a fragment: positions are taken relative to its root element.
 

@@ -35,6 +35,11 @@ def tight(t: Column) -> Column:
     return strip(F.replace(t, F.lit("\n"), F.lit("")))
 
 
+def one_line(t: Column) -> Column:
+    """``t`` trimmed, with every run of white space as one space."""
+    return F.trim(F.regexp_replace(t, r"(?U)\s+", " "))
+
+
 def strip_chars(t: Column, chars: str) -> Column:
     """Remove the given characters from both ends."""
     return F.btrim(t, F.lit(chars))

@@ -75,6 +75,11 @@ def norm_url(url: Column) -> Column:
     )
 
 
+def any_scheme(norm: Column) -> Column:
+    """A normalised URL with ``https`` for ``http``: equal for two that differ only in this."""
+    return F.regexp_replace(norm, "^http:", "https:")
+
+
 def host(url: Column) -> Column:
     """Lower-cased host without user part or port; NULL when the URL has no authority."""
     authority = _part(url, 4)

@@ -625,8 +625,7 @@ def news_history(spark, folder):
 
 def duplicate_articles(spark, folder):
     """Articles whose headline changed between crawls, with the headlines in the order of the crawls."""
-    pages = history.headlines(_table(spark, folder, "fetch_log"), list(ARTICLE_SITES))
-    return history.duplicate_articles(_outcomes(spark, folder), _table(spark, folder, "crawl_runs"), pages)
+    return history.duplicate_articles(_outcomes(spark, folder), _table(spark, folder, "crawl_runs"))
 
 
 # -- incremental and streaming results ----------------------------------------------------------------

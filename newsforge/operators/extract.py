@@ -1,10 +1,11 @@
 """One map-side pass over the fetch log: open envelopes, repair HTML, extract.
 
-Every 2xx capture of the selected sites is read once. Listing captures are
+Every attempt of the selected sites is read once. Listing captures are
 recognised by a broadcast join with the (configuration-sized) page plan; each
 capture is repaired into XML once and reduced, in the same task, to small
 values: an array of card structs for a listing, an article struct for an
-article. No HTML crosses a shuffle.
+article. No HTML crosses a shuffle. Attempts that failed keep their request only
+(``ok`` is false), which tells a page that was never asked for from one that did not come.
 
 ``settle`` then keeps, per request, the 2xx attempt with the highest attempt
 number (the settled capture). Copies of one attempt are identical rows, so the
@@ -16,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsforge.functions.select import first, nodes, repair_column
+from newsforge.functions.select import first, first_element, nodes, repair_column, text_nodes
+from newsforge.functions.text import one_line, text_raw
 from newsforge.operators.attempts import is_ok
 from newsforge.operators.stages import spread
 from newsforge.plans.listing import broadcast_if_small, next_link_starts, planned_requests
@@ -89,14 +91,20 @@ def listing_targets(tables: CrawlTables, profiles: list[SiteProfile]) -> DataFra
     )
 
 
+def headline(xml: Column) -> Column:
+    """The text of a page's first ``h1`` on one line; NULL where there is none or it is blank."""
+    return F.nullif(one_line(text_raw(text_nodes(first_element(xml, "h1")))), F.lit(""))
+
+
 def extract_captures(tables: CrawlTables, profiles: list[SiteProfile], with_markup: bool = False) -> DataFrame:
-    """Every 2xx capture of the profiles' sites reduced to cards (listings) and an article struct."""
+    """Every attempt of the profiles' sites, 2xx captures reduced to cards (listings) and an article struct."""
     sites = [p.site for p in profiles]
     next_sites = [p.site for p in profiles if p.paging == "next"]
     rendered = F.col("site").isin(*[p.site for p in profiles if p.rendered])
-    log = tables.fetch_log.where(F.col("site").isin(*sites) & is_ok(F.col("status"))).select(
-        "attempt_id", "crawl_id", "site", "request_url", "method", "form_body", "variant", "attempt",
-        "fetched_at", "final_url", "referer", "body",
+    ok = is_ok(F.col("status"))
+    log = tables.fetch_log.where(F.col("site").isin(*sites)).select(
+        "attempt_id", "crawl_id", "site", "request_url", "method", "form_body", "variant", "attempt", ok.alias("ok"),
+        "fetched_at", "final_url", "referer", F.when(ok, F.col("body")).alias("body"),
     )
     match_url = F.when(F.col("site").isin(*next_sites), F.substring_index("request_url", "?", 1)).otherwise(
         F.col("request_url")
@@ -136,14 +144,15 @@ def extract_captures(tables: CrawlTables, profiles: list[SiteProfile], with_mark
     art = _by_site(profiles, lambda p: p.article(F.col("xml")) if p.article else None, ARTICLE_SCHEMA)
     next_href = _by_site(profiles, lambda p: first(nodes(F.col("xml"), p.next_link)) if p.next_link else None, "string")
     cols = [
-        "attempt_id", "crawl_id", "site", "request_url", "method", "form_body", "variant", "attempt",
+        "attempt_id", "crawl_id", "site", "request_url", "method", "form_body", "variant", "attempt", "ok",
         "fetched_at", "final_url", "referer", "page_url", "is_listing", "plan_section", "plan_page_seq",
         F.when(F.col("is_listing"), cards).alias("cards"),
         F.when(F.col("is_listing"), first(nodes(F.col("xml"), "//base/@href"))).alias("base_href"),
         F.when(F.col("is_listing"), next_href).alias("next_href"),
         # Article captures are the ones a listing linked to (non-NULL referer); listing
         # pages themselves are not reduced to an article unless a listing linked them.
-        F.when(~F.col("is_listing") | F.col("referer").isNotNull(), art).alias("article"),
+        F.when(F.col("ok") & (~F.col("is_listing") | F.col("referer").isNotNull()), art).alias("article"),
+        F.when(F.col("referer").isNotNull(), headline(F.col("xml"))).alias("headline"),
     ]
     if with_markup:
         cols.append("xml")

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsforge.functions.select import blocks
+from newsforge.functions.text import one_line
 from newsforge.functions.urls import norm_url
-from newsforge.operators.extract import article_pages
 
 VERSION_FIELDS = ["title", "organization", "issueAgency", "issueTime", "category", "abstract", "detail"]
 
@@ -65,27 +64,13 @@ def news_history(outcomes: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     )
 
 
-def one_line(text: Column) -> Column:
-    """``text`` trimmed, with every run of white space as one space."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
-
-
-def headlines(fetch_log: DataFrame, sites: list[str]) -> DataFrame:
-    """The text of the first ``h1`` of every article capture, by ``article_attempt_id``."""
-    pages = article_pages(fetch_log, sites)
-    found = pages.select(F.col("attempt_id").alias("article_attempt_id"), one_line(F.array_join(F.get(blocks(F.col("xml"), "//h1"), 0), "")).alias("headline"))
-    return found.where("headline != ''").groupBy("article_attempt_id").agg(F.first("headline").alias("headline"))
-
-
-def duplicate_articles(outcomes: DataFrame, crawl_runs: DataFrame, page_headlines: DataFrame) -> DataFrame:
+def duplicate_articles(outcomes: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Articles whose headline changed between crawls, with the headlines in the order of the crawls.
 
     A page without a headline goes by the record's title; records with neither are left out.
     """
-    seen = sightings(outcomes, crawl_runs, "title", "article_attempt_id")
-    read = seen.where("article_attempt_id is not null").join(page_headlines, "article_attempt_id", "left")
-    listed = seen.where("article_attempt_id is null").withColumn("headline", F.lit(None).cast("string"))
-    titled = read.unionByName(listed).withColumn("headline", F.coalesce("headline", one_line(F.col("title")))).where("headline != ''")
+    seen = sightings(outcomes, crawl_runs, "title", "headline")
+    titled = seen.withColumn("headline", F.coalesce("headline", one_line(F.col("title")))).where("headline != ''")
     changes = equal_runs(titled, F.col("headline")).groupBy("site", "url_key").agg(
         F.sum("crawls").alias("crawls"), F.sort_array(F.collect_list(F.struct("run", "value"))).alias("runs")
     )

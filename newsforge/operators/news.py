@@ -6,13 +6,14 @@ sites costs one scan of the fetch log and one shuffle per stage, not 19.
 
 Stages (each a DataFrame step):
 
-1. ``extract_captures``: map-side, every 2xx capture becomes cards or an article.
+1. ``extract_captures``: map-side, every capture becomes cards or an article.
 2. ``listing_pages``: the settled listing captures each crawl uses (page plan,
    page chain or next links), joined to the crawl's time zone and section.
 3. ``card_rows``: one row per card (``posexplode``), link resolved, off-site,
    robots and duplicate checks, listing-stage reason.
-4. ``articles``: the settled article capture per crawl and request identity,
-   reduced to its text before the join.
+4. ``articles``: per crawl and URL what became of its request, the article
+   reduced to its text before the join; a page logged under the other scheme
+   (http for https) serves a card whose own URL was never requested.
 5. ``outcomes``: cards left-joined to articles; a record, or a reject with its
    stage and reason. ``records + rejects = cards`` holds per crawl.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from newsforge.functions.dates import to_issue_date
 from newsforge.functions.text import prefix_abstract
-from newsforge.functions.urls import norm_url
+from newsforge.functions.urls import any_scheme, norm_url
 from newsforge.operators.attempts import settle_attempts
 from newsforge.operators.extract import REQUEST_KEY, extract_captures, settle
 from newsforge.operators.stages import materialize
@@ -39,6 +40,7 @@ RECORD_FIELDS = [
     "title", "organization", "issueAgency", "issueTime", "category", "url", "crawlTime", "abstract", "detail",
 ]
 NEWS_COLUMNS = ["site", "crawl_id", "page_seq", "pos", *RECORD_FIELDS, "issue_date"]
+ARTICLE_COLUMNS = ["article_attempt_id", "article_final_url", "article", "headline"]
 REJECT_COLUMNS = ["crawl_id", "site", "page_seq", "pos", "url", "stage", "reason"]
 
 
@@ -66,6 +68,7 @@ def _without_article(cards: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("article_attempt_id"),
         F.lit(None).cast("string").alias("article_final_url"),
         F.lit(None).cast(ARTICLE_SCHEMA).alias("article"),
+        F.lit(None).cast("string").alias("headline"),
     )
 
 
@@ -100,7 +103,7 @@ class NewsJob:
         return settle_attempts(self.tables.fetch_log.where(F.col("site").isin(*sites)))
 
     def captures(self, with_markup: bool = False) -> DataFrame:
-        """Every 2xx capture reduced to cards or an article; stored once, then reused by every stage."""
+        """Every attempt, captures reduced to cards or an article; stored once, then reused by every stage."""
         if with_markup:
             return extract_captures(self.tables, self.profiles, with_markup)
         if self._captures is None:
@@ -109,7 +112,7 @@ class NewsJob:
 
     def settled_captures(self) -> DataFrame:
         """The settled capture of every request, listing or article: one row per request."""
-        return settle(self.captures())
+        return settle(self.captures().where("ok"))
 
     def stored_outcomes(self) -> DataFrame:
         """``outcomes`` computed once into the checkpoint folder; every result table reads it."""
@@ -134,7 +137,7 @@ class NewsJob:
             *REQUEST_KEY, "attempt", "attempt_id", "site", "plan_section", "plan_page_seq", "fetched_at",
             "page_url", "final_url", "cards", "base_href", "next_href",
         ]
-        return settle(caps.where("is_listing").select(*cols))
+        return settle(caps.where("is_listing and ok").select(*cols))
 
     def next_link_pages(self, listing: DataFrame, settled: DataFrame) -> DataFrame:
         next_sites = _sites(self.profiles, lambda p: p.paging == "next")
@@ -249,25 +252,40 @@ class NewsJob:
 
     # -- articles ------------------------------------------------------------------------------------
     def articles(self, captures: DataFrame | None = None) -> DataFrame:
-        """The settled article capture per crawl and request identity, reduced to its text."""
+        """What each crawl's article requests came to: ``secure`` over https, ``plain`` over http.
+
+        One row per crawl and ``page_key``, the URL identity with https for http. Each
+        struct is NULL if the page was not requested that way; ``ok`` is false if it never
+        came, else the settled capture follows, reduced to its text.
+        """
         caps = captures if captures is not None else self.captures()
         art_sites = _sites(self.profiles, lambda x: x.article is not None)
-        arts = caps.where(F.col("site").isin(*art_sites) & (F.col("method") == "GET")).select(
-            "crawl_id",
-            norm_url(F.col("request_url")).alias("norm_url"),
-            "attempt",
-            "attempt_id",
-            "page_url",
-            "article",
+        url = norm_url(F.col("request_url"))
+        asked = caps.where(F.col("site").isin(*art_sites) & (F.col("method") == "GET")).select(
+            "crawl_id", any_scheme(url).alias("page_key"), url.startswith("https:").alias("over_https"),
+            F.struct("ok", "attempt", "attempt_id").alias("turn"),
+            F.struct(
+                "ok", F.col("attempt_id").alias("article_attempt_id"), F.col("page_url").alias("article_final_url"),
+                "article", "headline",
+            ).alias("page"),
         )
-        return settle(arts, ["crawl_id", "norm_url"]).select(
-            "crawl_id",
-            "norm_url",
-            F.col("attempt_id").alias("article_attempt_id"),
-            F.col("page_url").alias("article_final_url"),
-            "article",
+        last = lambda which: F.max_by(F.when(which, F.col("page")), F.when(which, F.col("turn")))
+        return asked.groupBy("crawl_id", "page_key").agg(
+            last(F.col("over_https")).alias("secure"), last(~F.col("over_https")).alias("plain")
         )
 
+    def with_articles(self, cards: DataFrame, requests: DataFrame) -> DataFrame:
+        """``cards`` with the article page that their crawl has for their link, if any.
+
+        The request over the link's own scheme counts, whatever came of it; only if
+        there was none does the one over the other scheme take its place.
+        """
+        keyed = cards.withColumn("page_key", any_scheme(F.col("norm_url")))
+        joined = keyed.join(requests, ["crawl_id", "page_key"], "left")
+        own = F.when(F.col("norm_url").startswith("https:"), F.coalesce("secure", "plain")).otherwise(F.coalesce("plain", "secure"))
+        found = joined.withColumn("_page", own).withColumn("_page", F.when(F.col("_page.ok"), F.col("_page")))
+        return found.select(*cards.columns, *[F.col(f"_page.{name}") for name in ARTICLE_COLUMNS])
+
     # -- outcomes ------------------------------------------------------------------------------------
     def outcomes(self, captures: DataFrame | None = None) -> DataFrame:
         """Every card with its record fields, or the stage and reason it gave no record."""
@@ -280,7 +298,6 @@ class NewsJob:
         cards = materialize(self.checked_cards(self.card_rows(pages)), "cards")
         art_sites = _sites(p, lambda x: x.article is not None)
         if art_sites:
-            arts = self.articles(caps)
             # Every card that survives the link checks looks for its article, even one
             # that is rejected later for its date: the join is a property of the link.
             wants = F.coalesce(
@@ -293,10 +310,7 @@ class NewsJob:
             )
             # Cards that want no article (listing-only sites, failed link checks) skip the join
             # instead of meeting it with a NULL key, which would send them all to one task.
-            seeking = cards.where(wants).withColumnRenamed("norm_url", "_join_url")
-            found = seeking.join(
-                arts.withColumnRenamed("norm_url", "_join_url"), ["crawl_id", "_join_url"], "left"
-            ).withColumnRenamed("_join_url", "norm_url")
+            found = self.with_articles(cards.where(wants), self.articles(caps))
             joined = found.unionByName(_without_article(cards.where(~wants)))
         else:
             joined = _without_article(cards)
@@ -308,7 +322,7 @@ class NewsJob:
         )
         reason = F.coalesce(F.col("listing_reason"), article_reason)
         stage = F.when(F.col("listing_reason").isNotNull(), "listing").when(article_reason.isNotNull(), "article")
-        return self._records(joined).withColumn("reason", reason).withColumn("stage", stage)
+        return self._records(joined).withColumn("reason", reason).withColumn("stage", stage).drop("article", "card")
 
     def _records(self, df: DataFrame) -> DataFrame:
         p = self.profiles
@@ -358,6 +372,7 @@ class NewsJob:
             F.when(~F.col("site").isin(*_sites(p, lambda x: "detail" in x.fields_unset)), detail).alias("detail"),
             F.col("url").alias("card_url"),
             "article_final_url",
+            "headline",
             "article",
             "card",
             "href",

@@ -6,12 +6,14 @@ import os
 from pyspark.sql import functions as F
 
 from newsforge import jobs
-from newsforge.operators.history import VERSION_FIELDS, duplicate_articles, headlines, news_history
+from newsforge.functions.select import repair_column
+from newsforge.operators.extract import headline
+from newsforge.operators.history import VERSION_FIELDS, duplicate_articles, news_history
 
 START = dt.datetime(2020, 10, 1, 23, 0)
 RUNS = "crawl_id long, started_at timestamp"
 FIELDS = ", ".join(f"{name} string" for name in VERSION_FIELDS)
-OUTCOMES = f"crawl_id long, title string, url string, card_url string, page_seq int, pos int, article_attempt_id long, reason string, site string, {FIELDS.replace('title string, ', '')}"
+OUTCOMES = f"crawl_id long, title string, url string, card_url string, page_seq int, pos int, headline string, reason string, site string, {FIELDS.replace('title string, ', '')}"
 
 
 def _made_up(spark, titles, url="http://A.example/x#top"):
@@ -38,11 +40,10 @@ def test_record_without_url_goes_by_its_card(spark):
 
 def test_headlines_in_order_of_crawls(spark):
     outcomes, runs = _made_up(spark, ["Old", " Old  ", None, "New", "Old", " "])
-    outcomes = outcomes.withColumn("article_attempt_id", F.when(F.col("crawl_id") == 3, 7).cast("long"))
-    pages = spark.createDataFrame([(7, "Page")], "article_attempt_id long, headline string")
-    row = duplicate_articles(outcomes, runs, pages).collect()
+    outcomes = outcomes.withColumn("headline", F.when(F.col("crawl_id") == 3, "Page"))
+    row = duplicate_articles(outcomes, runs).collect()
     assert [(r.crawls, r.headlines) for r in row] == [(4, ["Old", "Page", "Old"])]
-    assert duplicate_articles(outcomes.where("crawl_id < 3"), runs, pages).count() == 0
+    assert duplicate_articles(outcomes.where("crawl_id < 3"), runs).count() == 0
 
 
 def test_last_versions_hold_the_current_table(spark, data_dir):
@@ -55,5 +56,6 @@ def test_last_versions_hold_the_current_table(spark, data_dir):
 
 def test_headline_is_all_text_of_the_first_h1(spark):
     html = "<h1> A\u00a0<b>bold</b>\n head </h1><h1>Other</h1>"
-    log = spark.createDataFrame([(1, 1, "wmo", "u", "GET", 200, "r", html), (2, 1, "wmo", "v", "GET", 200, "r", "<h1> </h1>")], "attempt_id long, crawl_id long, site string, request_url string, method string, status int, referer string, body string")
-    assert [tuple(r) for r in headlines(log, ["wmo"]).collect()] == [(1, "A bold head")]
+    pages = spark.createDataFrame([(1, html), (2, "<h1> </h1>"), (3, "<p>x</p>"), (4, None)], "id int, html string")
+    found = pages.select("id", headline(repair_column(F.col("html"))).alias("headline"))
+    assert {r.id: r.headline for r in found.collect()} == {1: "A bold head", 2: None, 3: None, 4: None}

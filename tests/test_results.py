@@ -82,6 +82,9 @@ def test_streaming_matches_batch(spark, folder, tmp_path):
     stream = NewsStream(job.tables, state)
     files = lambda: fetch_log_stream(spark, str(source), "chunk*.parquet")
     stream.start(files()).awaitTermination()
+    # Only the hours in which touched crawls started are read: without the others a late row changes nothing else.
+    captures = stream.open_captures(spark, [next((tmp_path / "state/captures").glob("hour=*")).name[5:]])
+    assert 0 < captures.count() < spark.read.parquet(f"{state}/captures").count()
     # A restart over the same checkpoint finds nothing new and repeats nothing.
     NewsStream(job.tables, state).start(files()).awaitTermination()
     got = stream.news(spark)
@@ -92,6 +95,14 @@ def test_streaming_matches_batch(spark, folder, tmp_path):
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
+def test_stream_reads_a_log_that_is_one_file(spark, folder):
+    from newsforge.streaming.news_stream import STREAM_SITES
+
+    assert os.path.isfile(f"{folder}/fetch_log.parquet")
+    got, batch = jobs.extract_stream(spark, folder), jobs.union_sites(spark, folder).where(F.col("site").isin(*STREAM_SITES))
+    assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
+
+
 def test_reports_add_up(spark, folder):
     news = jobs.union_sites(spark, folder)
     days = jobs.news_by_day(spark, folder).collect()

@@ -2,9 +2,10 @@
 
 import datetime
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsforge.functions.select import blocks, first, nodes
 from newsforge.functions.text import text_tight
@@ -370,12 +371,31 @@ def test_new_site_is_one_profile(spark):
     assert [(r.page_seq, r.title, r.category, r.detail) for r in news] == [(0, "A", "Topic", "Text /a\n"), (1, "B", "Topic", "Text /b\n")]
 
 
+def _oecd_card(href, teaser='<p class="content">Outlook</p>'):
+    return f'<li class="row item"><div class="left"><p class="date">5-May-2020</p></div><div class="block"><h4><a href="{href}">T</a></h4>{teaser}</div></li>'
+
+
+def test_article_logged_under_the_other_scheme(spark):
+    body = '<div id="webEditContent"><p>{}</p></div>'
+    links = ["/plain", "/failed", "/both", "/shared", "http://oecd.test/shared"]
+    page = f'<div class="span-19 last"><ul>{"".join(map(_oecd_card, links))}</ul></div>'
+    tables = _tables(spark, {"oecd": Site({"": page}, {path: body.format(path) for path in ("/plain", "/failed", "/both", "/shared")}, [], [])})
+    log, article = tables.fetch_log, F.col("referer").isNotNull()
+    over_http = log.where(article).withColumn("request_url", F.replace("request_url", F.lit("https://"), F.lit("http://")))
+    over_https = log.where(article & log.request_url.rlike("/(failed|both)$")).withColumn("attempt_id", F.col("attempt_id") + 100)
+    failed = F.col("request_url").endswith("/failed")
+    over_https = over_https.withColumn("status", F.when(failed, 404).otherwise(200)).withColumn("body", F.when(failed, "gone").otherwise(body.format("own scheme")))
+    logged = log.where(~article).unionByName(over_http).unionByName(over_https)
+    job = NewsJob(replace(tables, fetch_log=logged), profiles("oecd"))
+    rows = {r.pos: r for r in job.stored_outcomes().collect()}
+    assert {pos: r.reason for pos, r in rows.items()} == {1: None, 2: "missing_article", 3: None, 4: None, 5: None}
+    assert rows[1].url == "https://oecd.test/plain" and "/plain" in rows[1].detail
+    assert "own scheme" in rows[3].detail
+    assert rows[4].article_attempt_id == rows[5].article_attempt_id
+
+
 def test_broken_card_may_end_its_page(spark):
-    card = lambda path, teaser: (
-        f'<li class="row item"><div class="left"><p class="date">5-May-2020</p></div><div class="block"><h4><a href="{path}">T</a></h4>{teaser}</div></li>'
-    )
-    teaser = '<p class="content">Outlook</p>'
-    page = f'<div class="span-19 last"><ul>{card("/a", teaser)}{card("/b", "")}{card("/c", teaser)}</ul></div>'
+    page = f'<div class="span-19 last"><ul>{_oecd_card("/a")}{_oecd_card("/b", "")}{_oecd_card("/c")}</ul></div>'
     tables = _tables(spark, {"oecd": Site({"": page}, {path: "<p>x</p>" for path in ("/a", "/b", "/c")}, [], [])})
     outcome = lambda **mode: {r.pos: r.reason for r in NewsJob(tables, profiles("oecd"), **mode).stored_outcomes().collect()}
     assert outcome() == {1: None, 2: "error", 3: None}
