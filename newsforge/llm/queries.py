@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from newsforge.llm import classifier, fingerprints, merge_automaton, packing, passages, quality_rules, secrets, signature_tree, suffixes
+from newsforge.llm import classifier, collision_join, fingerprints, merge_automaton, packing, passages, quality_rules, secrets, signature_tree, suffixes, vector_codes as codes
 from newsforge.llm.shared_folder import new_folder, stored
 from newsforge.llm.token_files import read_token_files, write_token_files
 
@@ -107,3 +107,18 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     both = merge_automaton.encode_and_decode(_documents(spark, folder), _tokenizer("word_bpe_49k.json"))
     return both.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all embeddings by codebooks learned from them, with their errors, alone and by label."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    books = codes.train_codebooks(table)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = codes.with_group_error(codes.encode_vectors(table, books, carry=("label",)), "label")
+    return coded.select("vec_id", "code", "error", F.col("group_error").alias("label_error"), F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose two-word shingles are alike by 0.8 or more, and which of each group is kept."""
+    return collision_join.near_duplicates(_documents(spark, folder))
