@@ -31,7 +31,7 @@ SHINGLE_WORDS = 2
 #: Links need 100 * intersection >= LEAST * union.
 LEAST = 80
 COORDINATES, MATCHES, POSTED = 96, 52, 12
-BLOCK_SETS = 2_000
+BLOCK_SETS = 1_000
 
 
 class Sets:
