@@ -28,6 +28,7 @@ from newsforge.operators.accounting import crawl_accounting as account_crawls
 from newsforge.operators.attempts import settle_attempts as settle_log
 from newsforge.operators.extract import article_pages, keep_settled
 from newsforge.operators.news import NEWS_COLUMNS, NewsJob, REJECT_COLUMNS
+from newsforge.operators.resumed import ResumedJob
 from newsforge.operators.stages import checkpoint_dir
 from newsforge.operators.upsert import UPSERT_COLUMNS, keyed_news, upsert_news as merge_into
 from newsforge.plans import listing as plans
@@ -618,6 +619,11 @@ def news_abort_page(spark, folder):
     return news_job(spark, folder).aborting().news()
 
 
+def resumed_news(spark, folder):
+    """All sites' records, each stopped crawl completed by those that resumed it."""
+    return ResumedJob.joining(news_job(spark, folder)).news()
+
+
 def news_history(spark, folder):
     """Every version of every article over all crawls, with the time span in which it was current."""
     return history.news_history(_outcomes(spark, folder), _table(spark, folder, "crawl_runs"))

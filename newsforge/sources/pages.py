@@ -11,20 +11,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsforge.functions.urls import request_key
-from newsforge.plans.listing import broadcast_if_small
 from newsforge.profiles import RENDERED_SITES
 
 
-def distinct_attempts(fetch_log: DataFrame) -> DataFrame:
+#: 64-bit words of the bitmap that marks repeated attempts, whatever the size of the log.
+BITMAP_WORDS = 1 << 20
+
+
+def _with_bit(rows: DataFrame, words: int) -> DataFrame:
+    """``rows`` with the bitmap word and the bit in it that stand for their ``attempt_id``."""
+    slot = rows.select("*", F.pmod(F.xxhash64("attempt_id"), F.lit(64 * words)).alias("_slot"))
+    return slot.select(*rows.columns, F.shiftright("_slot", 6).alias("_word"), F.expr("shiftleft(1L, int(_slot % 64))").alias("_bit"))
+
+
+def distinct_attempts(fetch_log: DataFrame, words: int = BITMAP_WORDS) -> DataFrame:
     """One row per attempt_id: a row delivered twice is an exact copy, so keep any one.
 
-    Repeated ids are found from that column alone, so only the rows that have
-    one are shuffled with their page.
+    Repeated ids are found from that column alone. Each sets one bit, chosen by its hash, in
+    a bitmap of fixed size that goes to every task. Only rows whose bit is set are
+    shuffled with their page: the copies, and no larger a share of the others than that of the set bits.
     """
     repeated = fetch_log.groupBy("attempt_id").count().where("count > 1").select("attempt_id")
-    repeated = broadcast_if_small(repeated)
-    copies = fetch_log.join(repeated, "attempt_id", "left_semi").dropDuplicates(["attempt_id"])
-    return fetch_log.join(repeated, "attempt_id", "left_anti").unionByName(copies)
+    bitmap = _with_bit(repeated, words).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    marked = _with_bit(fetch_log, words).join(F.broadcast(bitmap), "_word", "left")
+    rows = marked.select(*fetch_log.columns, F.coalesce(F.col("_bits").bitwiseAND(F.col("_bit")) != 0, F.lit(False)).alias("_marked"))
+    copies = rows.where("_marked").dropDuplicates(["attempt_id"])
+    return rows.where("not _marked").unionByName(copies).drop("_marked")
 
 
 def _is_json(body: Column, opener: str) -> Column:

@@ -72,3 +72,24 @@ def test_next_links_stop_at_the_limit(spark):
     )
     got = follow_next_links(runs, plans, requests, limit=5, sites=["u"]).orderBy("depth").collect()
     assert [(r.depth, r.url) for r in got] == [(n, f"https://u.org/l?page={n}") for n in range(5)]
+
+
+def test_chains_of_resumed_crawls(spark):
+    from newsforge.plans.resumption import first_crawls
+
+    runs = [(1, "adb", "x", None), *((i, "adb", "x", i - 1) for i in range(2, 12)), (20, "adb", None, 1), (21, "adb", None, 20), (22, "wto", None, 21), (23, "wto", None, 99)]
+    loop = [(30, "wmo", None, 32), (31, "wmo", None, 30), (32, "wmo", None, 31), (33, "wmo", None, 32), (34, "wmo", None, 34)]
+    table = spark.createDataFrame([*runs, *loop], "crawl_id long, site string, section string, resumed_from long")
+    firsts = {r.crawl_id: r.first_crawl_id for r in first_crawls(table).collect()}
+    assert firsts == {i: 1 for i in range(1, 12)} | {20: 20, 21: 20, 22: 22, 23: 23} | {i: i for i in range(30, 35)}
+    assert first_crawls(table.where("false")).count() == 0
+
+
+def test_repeated_attempts_count_once(spark):
+    from newsforge.sources.pages import distinct_attempts
+
+    log = spark.createDataFrame([(i // 3 if i < 30 else i, f"page {i // 3 if i < 30 else i}") for i in range(200)], "attempt_id long, body string").repartition(4)
+    for words in (1, 1 << 10):
+        assert sorted(map(tuple, distinct_attempts(log, words).collect())) == sorted({tuple(r) for r in log.collect()})
+    one_exchange = distinct_attempts(log)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in one_exchange  # a page that is delivered once meets no join that shuffles it

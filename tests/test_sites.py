@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsforge.functions.select import blocks, first, nodes
 from newsforge.functions.text import text_tight
 from newsforge.operators.news import NewsJob
+from newsforge.operators.resumed import ResumedJob
 from newsforge.profiles import PROFILES, RENDERED_SITES, SiteProfile, article, cards_of, first_node, profiles
 from newsforge.sources.tables import (
     CRAWL_RUNS_SCHEMA,
@@ -413,3 +414,25 @@ def test_broken_card_ends_later_pages_asked_for_after_it(spark):
     kept = {(0, 1): None, (0, 2): "missing_href", (0, 3): None, (0, 4): "bad_date"}
     assert outcome(job) == kept | {(1, 1): None}
     assert outcome(job.aborting()) == kept | {(1, 1): "page_aborted"}
+
+
+def test_stopped_crawl_is_completed_by_those_that_resumed_it(spark):
+    body = '<div id="webEditContent"><p>{}</p></div>'
+    page = f'<div class="span-19 last"><ul>{"".join(map(_oecd_card, ("/a", "/b", "/c")))}</ul></div>'
+    tables = _tables(spark, {"oecd": Site({"": page}, {path: body.format(path) for path in ("/a", "/b")}, [], [])})
+    log = tables.fetch_log
+    # Crawl 1 stopped before it had /b. Crawl 2 got it, and /a once more; crawl 3, which resumed crawl 2, found /c gone.
+    first, url = tables.crawl_runs.first(), log.request_url
+    later = log.where(url.endswith("/b")).withColumn("crawl_id", F.lit(2).cast("long"))
+    again = log.where(url.endswith("/a")).withColumns({"crawl_id": F.lit(2).cast("long"), "attempt_id": F.lit(50).cast("long"), "body": F.lit(body.format("edited"))})
+    gone = log.where(url.endswith("/a")).withColumns({"crawl_id": F.lit(3).cast("long"), "attempt_id": F.lit(51).cast("long"), "status": F.lit(404), "request_url": F.lit("https://oecd.test/c")})
+    runs = [tuple(first), *((i, "oecd", None, FETCHED + datetime.timedelta(hours=i), None, i - 1, "UTC") for i in (2, 3))]
+    tables = replace(
+        tables, fetch_log=log.where(~url.endswith("/b")).unionByName(later).unionByName(again).unionByName(gone), crawl_runs=spark.createDataFrame(runs, CRAWL_RUNS_SCHEMA)
+    )
+    job = NewsJob(tables, profiles("oecd"))
+    rows = {r.pos: r for r in ResumedJob.joining(job).stored_outcomes().collect()}
+    assert {pos: (r.crawl_id, r.reason) for pos, r in rows.items()} == {1: (1, None), 2: (1, None), 3: (1, "missing_article")}
+    assert "/a" in rows[1].detail and "/b" in rows[2].detail and rows[2].crawlTime == "2020-10-27"
+    assert {r.pos: r.reason for r in job.stored_outcomes().collect()} == {1: None, 2: "missing_article", 3: "missing_article"}
+    assert ResumedJob(tables, profiles("oecd")).news().count() == 2
