@@ -53,6 +53,7 @@ SPECIAL = frozenset(
 MARKER_TAGS = frozenset("applet object marquee template td th caption".split())
 
 _NAME_OK = re.compile(r"^[A-Za-z_][A-Za-z0-9_.\-]*$")
+_NAME_BAD = re.compile(r"[^A-Za-z0-9_.\-]")
 # Characters XML 1.0 does not allow in a document.
 _XML_BAD = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff\ud800-\udfff]")
 _TEXT_ESC = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
@@ -69,12 +70,26 @@ _COMMENT = _Comment()
 
 
 class _Element:
-    __slots__ = ("tag", "attrs", "children")
+    __slots__ = ("tag", "attrs", "children", "parent")
 
     def __init__(self, tag: str, attrs: list[tuple[str, str]]):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
+        self.parent: _Element | None = None
+
+    def append(self, child) -> None:
+        """Make ``child`` the last child; an element leaves the place it had."""
+        if isinstance(child, _Element):
+            if child.parent is not None:
+                child.parent.children = [x for x in child.parent.children if x is not child]
+            child.parent = self
+        self.children.append(child)
+
+
+def _xml_name(tag: str) -> str:
+    """A tag's name as XML allows it; ``o:p`` becomes ``o_p``, which no path takes for a ``p``."""
+    return _NAME_BAD.sub("_", tag)
 
 
 def _clean_attrs(attrs) -> list[tuple[str, str]]:
@@ -121,7 +136,7 @@ class _TreeBuilder(HTMLParser):
 
     def _insert(self, tag: str, attrs) -> _Element:
         el = _Element(tag, attrs)
-        self._current().children.append(el)
+        self._current().append(el)
         self.stack.append(el)
         return el
 
@@ -180,20 +195,57 @@ class _TreeBuilder(HTMLParser):
         return None
 
     def _end_formatting(self, tag: str) -> None:
-        el = self._find_active(tag)
-        if el is None:
-            self._end_other(tag)
-            return
-        if el not in self.stack:
-            self._remove_active(el)
-            return
-        if not self._in_scope({tag}):
-            return
-        while len(self.stack) > 2:
-            top = self.stack.pop()
-            if top is el:
-                break
+        """Close a formatting element as the HTML standard's adoption rule does.
+
+        If a block was opened inside it and is still open, the block is moved out and keeps a
+        copy of the element around what it holds so far.
+        """
+        for _ in range(8):
+            el = self._find_active(tag)
+            if el is None:
+                self._end_other(tag)
+                return
+            if el not in self.stack:
+                self._remove_active(el)
+                return
+            if not self._in_scope({tag}):
+                return
+            place = self.stack.index(el)
+            block = next((x for x in self.stack[place + 1 :] if x.tag in SPECIAL), None)
+            if block is None:
+                del self.stack[place:]
+                self._remove_active(el)
+                return
+            self._adopt(el, place, block)
+
+    def _adopt(self, el: _Element, place: int, block: _Element) -> None:
+        """Move ``block`` out of ``el``, with copies of the formatting elements between the two."""
+        above = self.stack[place - 1]
+        mark, moved = self.active.index(el), block
+        between = self.stack[place + 1 : self.stack.index(block)]
+        for distance, node in enumerate(reversed(between), 1):
+            if distance > 3:
+                self._remove_active(node)
+            if node not in self.active:
+                self.stack.remove(node)
+                continue
+            copy = _Element(node.tag, list(node.attrs))
+            self.active[self.active.index(node)] = copy
+            self.stack[self.stack.index(node)] = copy
+            if moved is block:
+                mark = self.active.index(copy) + 1
+            copy.append(moved)
+            moved = copy
+        above.append(moved)
+        copy = _Element(el.tag, list(el.attrs))
+        for child in list(block.children):
+            copy.append(child)
+        block.children = []
+        block.append(copy)
+        self.active.insert(mark, copy)
         self._remove_active(el)
+        self.stack.remove(el)
+        self.stack.insert(self.stack.index(block) + 1, copy)
 
     def _end_other(self, tag: str) -> None:
         for idx in range(len(self.stack) - 1, 1, -1):
@@ -208,8 +260,7 @@ class _TreeBuilder(HTMLParser):
 
     # -- tokenizer events ---------------------------------------------
     def handle_starttag(self, tag, attrs):
-        if not _NAME_OK.match(tag) or ":" in tag:
-            return
+        tag = _xml_name(tag)
         attrs = _clean_attrs(attrs)
         if tag == "html":
             return
@@ -281,12 +332,15 @@ class _TreeBuilder(HTMLParser):
                 self.active.append(None)
 
     def handle_startendtag(self, tag, attrs):
+        """``<div/>`` opens an element like ``<div>``; only drawings and formulas have empty tags."""
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack and self._current().tag == tag and len(self.stack) > 1:
-            el = self.stack.pop()
-            self._remove_active(el)
+        if tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
+        if any(el.tag in ("svg", "math") for el in self.stack) and self._current().tag == _xml_name(tag):
+            self.stack.pop()
 
     def handle_endtag(self, tag):
+        tag = _xml_name(tag)
         if tag in ("html", "body"):
             return
         if tag == "head":

@@ -1,5 +1,7 @@
 """HTML repair and node selection on small hand-written pages."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from newsforge.functions.repair import repair_html
@@ -90,3 +92,14 @@ def test_layout_marker_reads_every_direct_text_node(spark):
     assert rows[0] is True and rows[1] == "日内瓦5G\n"
     plain = _xml(spark, "<body><h1>News</h1>" + body + "</body>").select(*route_by_layout(F.col("xml"))).first()
     assert plain[0] is False and plain[1] == "Para one\n"
+
+
+def test_tree_of_misnested_empty_and_prefixed_tags():
+    shown = lambda html: re.sub(r' _p="[0-9,]+"|</?(html|body)[^>]*>', "", repair_html(html))
+    assert shown("<b><p>x</b>y</p>") == "<b></b><p><b>x</b>y</p>"
+    assert shown("<b>1<p>2<i>3</b>4</i>5") == "<b>1</b><p><b>2<i>3</i></b><i>4</i>5</p>"
+    assert shown('<a href="/x"><div>x</a>y</div>z') == '<a href="/x"></a><div><a href="/x">x</a>y</div>z'
+    assert shown("<p>1<b>2<i>3</b>4</i>5</p>") == "<p>1<b>2<i>3</i></b><i>4</i>5</p>"
+    assert shown("<div/>text<p>more") == "<div>text<p>more</p></div>"
+    assert shown("<svg><path/>t</svg>u") == "<svg><path></path>t</svg>u"
+    assert shown("a<o:p></o:p>b") == "a<o_p></o_p>b"
