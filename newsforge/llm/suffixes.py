@@ -2,8 +2,8 @@
 
 A string of ``length`` bytes is a repeat if it also starts in a document of
 smaller id or further up in its own. Every window chooses one short run of its
-bytes by content; runs that stand once in the corpus rule their windows out.
-What is left is cut into segments, one for each chosen run, and equal segments are
+bytes by content; runs that stand once in the corpus rule their windows out. Around those that stand
+more often the same is done with runs of twice that length. What is left is cut into segments, one for each chosen run, and equal segments are
 merged to their earliest place. Segments that share a run meet in one task, which
 sorts their suffixes in two stages: suffixes smaller than their successor are
 sorted directly, all others follow from one scan over the buckets of first
@@ -92,22 +92,31 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
 
 
 class _Windows:
-    """Windows of a block of texts whose chosen run stands more than once, as far as that is known."""
+    """Windows of a block of texts whose chosen run stands more than once, as far as that is known.
+
+    Of the block, ``once`` lists the places of runs that stand once, ``twice_once`` those of runs twice as long.
+    """
 
     def __init__(self, block: pa.RecordBatch, length: int):
         self.data, self.bounds = text_bytes(block.column("text"))
-        run = length // 4
-        grams = byte_grams(self.data, run)
-        self.run = lowest_in_window(grams, length - run + 1)
+        self.length, self.short = length, length // 4
+        grams = byte_grams(self.data, self.short)
+        self.run = lowest_in_window(grams, length - self.short + 1)
         self.hashes = grams
         owner = np.repeat(np.arange(block.num_rows), np.diff(self.bounds))[: len(self.run)]
         self.first = np.flatnonzero(np.arange(len(self.run)) + length <= self.bounds[1:][owner])
         self.run, self.owner = self.run[self.first], owner[self.first]
-        if "once" in block.schema.names:
-            single = np.zeros(len(self.data) + 1, bool)
-            single[self.places(block.column("once"))] = True
-            keep = ~single[self.run]
-            self.first, self.run, self.owner = self.first[keep], self.run[keep], self.owner[keep]
+        for name, runs in (("once", lambda: self.run), ("twice_once", self.longer_runs)):
+            if name in block.schema.names:
+                single = np.zeros(len(self.data) + 1, bool)
+                single[self.places(block.column(name))] = True
+                keep = ~single[runs()]
+                self.first, self.run, self.owner = self.first[keep], self.run[keep], self.owner[keep]
+
+    def longer_runs(self) -> np.ndarray:
+        """In each window a run of twice the length that begins with the chosen one or, where that leaves the window, ends with it or at its end."""
+        last = self.first + self.length - 2 * self.short
+        return np.where(self.run <= last, self.run, np.clip(self.run - self.short, self.first, last))
 
     def places(self, lists: pa.Array) -> np.ndarray:
         """Positions listed by text, as positions in the block."""
@@ -115,15 +124,16 @@ class _Windows:
         return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + np.repeat(self.bounds[:-1], sizes)
 
 
-def _runs(length: int):
+def _runs(length: int, longer: bool = False):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, size=TASK_BYTES):
                 windows = _Windows(block, length)
-                at, one = np.unique(windows.run, return_index=True)
+                at, one = np.unique(windows.longer_runs() if longer else windows.run, return_index=True)
+                hashes = byte_grams(windows.data, 2 * windows.short) if longer else windows.hashes
                 owner = windows.owner[one]
                 keys = block.column("key").to_numpy(zero_copy_only=False)[owner]
-                yield pa.RecordBatch.from_arrays([pa.array(windows.hashes[at].view(np.int64)), pa.array(keys), pa.array((at - windows.bounds[owner]).astype(np.int32))], ["run", "key", "place"])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), pa.array(keys), pa.array((at - windows.bounds[owner]).astype(np.int32))], ["run", "key", "place"])
 
     return runs
 
@@ -266,9 +276,12 @@ def remove_earlier_strings(docs: DataFrame, length: int = 100, id_column: str =
     """
     rank = F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)))
     texts = docs.select(F.xxhash64(id_column, text_column).alias("key"), F.struct(id_column, *carry).alias("row"), rank.alias("rank"), F.col(text_column).alias("text"))
-    found = texts.mapInArrow(_runs(length), "run long, key long, place int").groupBy("run").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("place").alias("place"))
-    once = found.where("n = 1").groupBy("key").agg(F.collect_list("place").alias("once"))
-    known = texts.join(once, "key", "left")
+    known = texts
+    for name in ("once", "twice_once"):
+        runs = known.mapInArrow(_runs(length, name == "twice_once"), "run long, key long, place int")
+        found = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("place").alias("place"))
+        once = found.where("n = 1").groupBy("key").agg(F.collect_list("place").alias(name))
+        known = known.join(once, "key", "left")
 
     earliest = lambda column: F.min_by(column, "rank").alias(column)
     segments = known.mapInArrow(_segments(length), "run long, segment binary, rank long, key long, start int")
