@@ -1,7 +1,8 @@
 """Removal of byte strings that already stood earlier in a corpus, with suffix arrays.
 
 A string of ``length`` bytes is a repeat if it also starts in a document of
-smaller id or further up in its own. Every window chooses one short run of its
+smaller id or further up in its own. A text that is there under a smaller id is a repeat as a
+whole and takes no further part. In the others every window chooses one short run of its
 bytes by content; runs that stand once in the corpus rule their windows out. Around those that stand
 more often the same is done with runs of twice that length. What is left is cut into segments, one for each chosen run, and equal segments are
 merged to their earliest place. Segments that share a run meet in one task, which
@@ -94,7 +95,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
 class _Windows:
     """Windows of a block of texts whose chosen run stands more than once, as far as that is known.
 
-    Of the block, ``once`` lists the places of runs that stand once, ``twice_once`` those of runs twice as long.
+    Of the block, ``once`` lists the places of runs that stand once, ``twice_once`` those of runs twice as long. Texts
+    marked as ``copy`` have no windows.
     """
 
     def __init__(self, block: pa.RecordBatch, length: int):
@@ -104,7 +106,8 @@ class _Windows:
         self.run = lowest_in_window(grams, length - self.short + 1)
         self.hashes = grams
         owner = np.repeat(np.arange(block.num_rows), np.diff(self.bounds))[: len(self.run)]
-        self.first = np.flatnonzero(np.arange(len(self.run)) + length <= self.bounds[1:][owner])
+        self.copy = block.column("copy").fill_null(False).to_numpy(zero_copy_only=False)
+        self.first = np.flatnonzero((np.arange(len(self.run)) + length <= self.bounds[1:][owner]) & ~self.copy[owner])
         self.run, self.owner = self.run[self.first], owner[self.first]
         for name, runs in (("once", lambda: self.run), ("twice_once", self.longer_runs)):
             if name in block.schema.names:
@@ -248,7 +251,7 @@ def _cut(length: int):
                 edge = np.zeros(size + 1, np.int64)
                 np.add.at(edge, repeats, 1)
                 np.add.at(edge, repeats + length, -1)
-                removed = np.cumsum(edge)[:size] > 0
+                removed = (np.cumsum(edge)[:size] > 0) | np.repeat(windows.copy, np.diff(windows.bounds))
                 opens = removed.copy()
                 opens[1:] &= ~removed[:-1]
                 inner = windows.bounds[:-1][windows.bounds[:-1] < size]
@@ -265,6 +268,13 @@ def _cut(length: int):
     return cut
 
 
+def _copies(texts: DataFrame, length: int) -> DataFrame:
+    """Keys of texts of at least ``length`` bytes that are there under a smaller id, too."""
+    long = texts.where(F.octet_length("text") >= length).select("key", "rank", F.xxhash64("text").alias("content"), F.octet_length("text").alias("size"))
+    first = long.groupBy("content", "size").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
+    return long.join(first, ["content", "size"]).where("rank > first").select("key", F.lit(True).alias("copy")).distinct()
+
+
 def remove_earlier_strings(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
@@ -276,7 +286,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 100, id_column: str =
     """
     rank = F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)))
     texts = docs.select(F.xxhash64(id_column, text_column).alias("key"), F.struct(id_column, *carry).alias("row"), rank.alias("rank"), F.col(text_column).alias("text"))
-    known = texts
+    known = texts.join(_copies(texts, length), "key", "left")
     for name in ("once", "twice_once"):
         runs = known.mapInArrow(_runs(length, name == "twice_once"), "run long, key long, place int")
         found = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("place").alias("place"))
