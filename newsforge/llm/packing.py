@@ -1,35 +1,29 @@
 """Packing documents into sequences of bounded length with few sequences.
 
-How well documents fill sequences depends only on their lengths, and there are
-at most ``capacity`` different ones. So good fillings are evolved once, on a
-small set of lengths drawn in the corpus's own proportions, and then used
-for all documents. The search is a grouping genetic algorithm: a child takes
-whole well-filled sequences of one parent into the other, sequences that hold a
-document twice are broken up, and displaced documents are placed where
-they fit best. Populations evolve apart as islands, one Spark task each, and pass on
-their best solutions between rounds.
-
-Documents are dealt at random to blocks of bounded size. Each block uses the
-evolved fillings as far as its lengths allow and best-fits the rest.
+Documents are dealt at random to blocks of bounded size, and each block is packed by a
+grouping genetic algorithm that starts from its best-fit packing. Sequences that best fit
+filled to the last token stay; the search is over packings of all other documents. A child takes whole
+well-filled sequences of one parent into the other, sequences that hold a document
+twice are broken up, and displaced documents are placed where they fit best. A block's
+populations evolve apart as islands and pass on their best solutions between rounds.
+What comes out never has more sequences than best fit.
 """
 
 from __future__ import annotations
 
 import random
 from bisect import bisect_left, insort
-from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from newsforge.llm.piece_codes import BLOCK_BYTES, as_bytes, library_codes
 from newsforge.llm.rolling import text_blocks
 
-#: Items in the set that fillings are evolved on, and rows of a block that one task packs.
-SAMPLE_ITEMS, BLOCK_ROWS = 600, 50_000
-ISLANDS, POPULATION, GENERATIONS, ROUNDS = 6, 8, 60, 3
+#: Rows of a block, which one task packs, and documents that its search is over at a time.
+BLOCK_ROWS, SEARCH_ITEMS = 50_000, 1_500
+ISLANDS, POPULATION, GENERATIONS, ROUNDS = 3, 4, 10, 2
 
 
 def cut_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -108,83 +102,65 @@ def evolve(population: list[list[list[int]]], sizes: list[int], capacity: int, g
     return [bins for _, _, bins in ranked]
 
 
-def evolve_fillings(spark: SparkSession, counts: dict[int, int], capacity: int) -> list[tuple[int, ...]]:
-    """Fillings (lengths of the documents in one sequence) of the best solution, for lengths in the given proportions."""
-    total = sum(counts.values())
-    if not total:
-        return []
-    sizes, so_far, drawn = [], 0, 0
-    for size in sorted(counts):
-        so_far += counts[size]
-        share = round(SAMPLE_ITEMS * so_far / total)
-        sizes += [size] * (share - drawn)
-        drawn = share
-
-    def island(rows: pd.DataFrame) -> pd.DataFrame:
-        number, step = int(rows["island"].iloc[0]), int(rows["round"].iloc[0])
-        chance = random.Random(1000 * step + number)
-        population = [[[int(i) for i in held] for held in bins] for bins in rows["bins"] if len(bins)]
+def search(bins: list[list[int]], sizes: list[int], capacity: int, chance: random.Random) -> list[list[int]]:
+    """The best packing found of the documents in ``bins``, from that one and others; never one with more bins."""
+    items = [i for held in bins for i in held]
+    islands = []
+    for _ in range(ISLANDS):
+        population = [bins]
         while len(population) < POPULATION:
-            items = list(range(len(sizes)))
             chance.shuffle(items)
             half = len(items) // 2
             population.append(best_fit(best_fit([], items[:half], sizes, capacity), items[half:], sizes, capacity))
-        best = evolve(population, sizes, capacity, GENERATIONS, chance)[:2]
-        return pd.DataFrame({"island": number, "round": step, "bins": best})
-
-    schema = "island int, round int, bins array<array<int>>"
-    solutions = [(k, 0, []) for k in range(ISLANDS)]
-    for step in range(ROUNDS):
-        found = spark.createDataFrame(solutions, schema).groupBy("island").applyInPandas(island, schema).collect()
-        solutions = [(row["island"], step + 1, row["bins"]) for row in found] + [((row["island"] + 1) % ISLANDS, step + 1, row["bins"]) for row in found]
-    best = max((row["bins"] for row in found), key=lambda bins: fitness(bins, sizes, capacity))
-    return [tuple(sorted((sizes[i] for i in held), reverse=True)) for held in best]
-
-
-def _pack_block(lengths: list[int], fillings: list[tuple[int, ...]], capacity: int) -> tuple[list[int], list[int]]:
-    """Sequence and offset of every item: evolved fillings while the lengths last, best fit for the others."""
-    waiting: dict[int, list[int]] = {}
-    for item, size in enumerate(lengths):
-        waiting.setdefault(size, []).append(item)
-    bins = [[item] for item in waiting.pop(capacity, [])]
-    wanted = sorted(Counter(fillings).items(), key=lambda x: -sum(x[0]))
-    again = True
-    while again:
-        again = False
-        for filling, times in wanted:
-            needs = Counter(filling)
-            if sum(filling) < 0.99 * capacity:
-                continue
-            for _ in range(times):
-                if any(len(waiting.get(size, ())) < n for size, n in needs.items()):
-                    break
-                bins.append([waiting[size].pop() for size in filling])
-                again = True
-    bins = best_fit(bins, [item for items in waiting.values() for item in items], lengths, capacity)
-    sequence, offset = [0] * len(lengths), [0] * len(lengths)
-    for k, held in enumerate(bins):
-        at = 0
-        for item in held:
-            sequence[item], offset[item] = k, at
-            at += lengths[item]
-    return sequence, offset
+        islands.append(population)
+    for _ in range(ROUNDS):
+        islands = [evolve(population, sizes, capacity, GENERATIONS, chance) for population in islands]
+        best = [population[0] for population in islands]
+        islands = [[*population[:-1], best[k - 1]] for k, population in enumerate(islands)]  # the worst makes room for a neighbour's best
+    return min([bins, *best], key=lambda found: (len(found), -fitness(found, sizes, capacity)))
+
+
+def pack_block(sizes: list[int], capacity: int, seed: int = 0) -> list[list[int]]:
+    """Documents (places in ``sizes``) by sequence.
+
+    The documents outside full sequences are searched in shares, from the emptiest sequences on; what a
+    share leaves in its emptiest sequence goes to the next.
+    """
+    chance = random.Random(seed)
+    room = lambda held: capacity - sum(sizes[i] for i in held)
+    bins = best_fit([], list(range(len(sizes))), sizes, capacity)
+    done = [held for held in bins if not room(held)]
+    waiting = sorted((held for held in bins if room(held)), key=room)
+    rest: list[list[int]] = []
+    while waiting:
+        share = rest
+        while waiting and sum(map(len, share)) < SEARCH_ITEMS:
+            share.append(waiting.pop())
+        found = sorted(search(share, sizes, capacity, chance), key=room)
+        rest = [found.pop()] if waiting else []
+        done += found
+    return done
 
 
 def pack(pieces: DataFrame, capacity: int = 1024, length_column: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row so that rows of a sequence fill at most ``capacity``.
 
-    Lengths lie between 1 and ``capacity``. ``pieces`` is read twice, so store it first if
-    it is costly. An empty table stays empty.
+    Lengths lie between 1 and ``capacity``. All other columns pass through as they are, null ids and
+    repeated rows included. ``pieces`` is read twice, so store it first if it is costly. An empty table stays empty.
     """
-    counts = {row[0]: row[1] for row in pieces.groupBy(length_column).count().collect()}  # one row per length
-    fillings = evolve_fillings(pieces.sparkSession, {size: n for size, n in counts.items() if size < capacity}, capacity)
-    blocks = max(1, round(sum(counts.values()) / BLOCK_ROWS))
+    blocks = max(1, round(pieces.count() / BLOCK_ROWS))
     columns = pieces.columns
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
 
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
-        sequence, offset = _pack_block(rows[length_column].tolist(), fillings, capacity)
-        return rows[columns].assign(sequence_id=[(int(rows["_block"].iloc[0]) << 32) + k for k in sequence], offset=offset)
+    def place(rows: pa.Table) -> pa.Table:
+        sizes, block = rows.column(length_column).to_pylist(), rows.column("_block")[0].as_py()
+        sequence, offset = [0] * len(sizes), [0] * len(sizes)
+        for k, held in enumerate(pack_block(sizes, capacity, block)):
+            at = 0
+            for item in held:
+                sequence[item], offset[item] = (block << 32) + k, at
+                at += sizes[item]
+        return rows.select(columns).append_column("sequence_id", pa.array(sequence, pa.int64())).append_column("offset", pa.array(offset, pa.int64()))
 
     dealt = pieces.withColumn("_block", F.floor(F.rand(5) * blocks).cast("int"))
-    return dealt.groupBy("_block").applyInPandas(place, schema)
+    return dealt.groupBy("_block").applyInArrow(place, schema)

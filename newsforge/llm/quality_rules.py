@@ -14,13 +14,17 @@ from pyspark.sql import Column, DataFrame, functions as F
 SPACE = r"[\x20\x09-\x0D]"
 WINDOW = 8
 
-#: Frequent short words of English, Spanish, French and German prose.
+#: Frequent short words of English, Spanish, French, German, Italian, Portuguese, Dutch and Russian prose.
 STOP_WORDS = (
     "the and of to in is that it for was on are as with be by this or at from an a not "
     "de la que el en y los se del las un por con no una su para es al lo mi "
     "le et les des une du dans est pour qui sur pas au par avec ce elle il "
-    "der die und den von zu das mit sich auf für ist im dem nicht ein eine oder über war sind"
+    "der die und den von zu das mit sich auf für ist im dem nicht ein eine oder über war sind "
+    "il di che è non si con sono della ha o os do da em um uma não no na mais "
+    "het een van dat op te ik zijn niet met и в не на что с по как это из"
 ).split()
+#: Characters that may stand around a word.
+PUNCTUATION = ".,;:!?()[]\"'«»„“”‘’…"
 
 
 @dataclass(frozen=True)
@@ -65,9 +69,11 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
         F.sort_array(F.transform("windows", lambda value, i: F.struct(value.alias("hash"), i.alias("place")))),
     )
     symbols = F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]", ""))
+    # The list says nothing about texts in scripts other than Latin and Cyrillic.
+    other_letters = F.length(F.regexp_replace(text, r"[^\p{L}]+|[\p{IsLatin}\p{IsCyrillic}]+", ""))
     as_long = lambda value: value.cast("long")
     counts = (
-        docs.select(F.struct("*").alias("row"), words.alias("words"), lines.alias("lines"), as_long(symbols).alias("n_symbols"))
+        docs.select(F.struct("*").alias("row"), words.alias("words"), lines.alias("lines"), as_long(symbols).alias("n_symbols"), as_long(other_letters).alias("other_letters"))
         .withColumn("hashed", hashed)
         .withColumn("windows", windows)
         .withColumn("ordered", ordered)
@@ -76,27 +82,28 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
             as_long(F.size("words")).alias("n_words"),
             as_long(F.length(F.array_join("words", ""))).alias("word_chars"),
             "n_symbols",
+            "other_letters",
             as_long(F.size("lines")).alias("n_lines"),
             as_long(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
             F.coalesce(_covered_by_repeats(F.col("windows"), F.col("ordered")), F.lit(0).cast("long")).alias("n_repeat_words"),
-            as_long(F.size(F.filter("words", lambda word: word.isin(*STOP_WORDS)))).alias("n_stop_words"),
+            as_long(F.size(F.filter("words", lambda word: F.lower(F.btrim(word, F.lit(PUNCTUATION))).isin(*STOP_WORDS)))).alias("n_stop_words"),
         )
     )
     per = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return counts.withColumns({
         "mean_word_chars": per("word_chars", "n_words"),
         "symbols_per_word": per("n_symbols", "n_words"),
-        "stop_word_share": per("n_stop_words", "n_words"),
+        "stop_word_share": F.when(2 * F.col("other_letters") <= F.col("word_chars"), per("n_stop_words", "n_words")),
         "repeated_line_share": per("n_dup_lines", "n_lines"),
         "repeated_word_share": per("n_repeat_words", "n_words"),
     })
 
 
 def compiled(rules: tuple[Rule, ...]) -> Column:
-    """True where a measured row keeps every rule."""
+    """True where a measured row keeps every rule; a measure that is NULL does not apply."""
     kept = F.lit(True)
     for rule in rules:
-        kept = kept & F.col(rule.measure).between(rule.least, rule.most)
+        kept = kept & F.coalesce(F.col(rule.measure).between(rule.least, rule.most), F.lit(True))
     return kept
 
 
