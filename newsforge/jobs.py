@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from newsforge.functions import dates as D
 from newsforge.functions import text as T
 from newsforge.functions.select import blocks, nodes
-from newsforge.operators import history, reports
+from newsforge.operators import history, reports, turnover
 from newsforge.operators.accounting import crawl_accounting as account_crawls
 from newsforge.operators.attempts import settle_attempts as settle_log
 from newsforge.operators.extract import article_pages, keep_settled
@@ -619,6 +619,18 @@ def news_abort_page(spark, folder):
     return news_job(spark, folder).aborting().news()
 
 
+def crawl_yield(spark, folder):
+    """What each crawl listed that no earlier one had, and where news was probably missed."""
+    tables = news_job(spark, folder).tables
+    return turnover.crawl_yield(_outcomes(spark, folder), tables.crawl_runs, tables.site_domains)
+
+
+def withdrawn_articles(spark, folder):
+    """Articles that their sites have taken down, each with its last record."""
+    job = news_job(spark, folder)
+    return turnover.withdrawn_articles(job.stored_outcomes(), job.captures(), job.tables.fetch_log)
+
+
 def resumed_news(spark, folder):
     """All sites' records, each stopped crawl completed by those that resumed it."""
     return ResumedJob.joining(news_job(spark, folder)).news()
