@@ -7,6 +7,9 @@ their probability ratio. Tokens far enough on the random side are reported as
 ``model`` spans. The models are counted from tokens that the rules have
 labelled. All steps are Spark expressions; spans are character positions,
 end exclusive.
+
+Long texts are scanned in pieces, so that time grows with a text's length and not with the
+square of the number of its secrets. A piece ends where no match can go on.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: Tokens the models learn ordinary names from.
 NAME = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9_-]{12,}"
 
+#: A character that no match has inside: none that patterns name, or a space that does not stand beside : or =.
+PIECE_END = r"""(?:[^A-Za-z0-9+/_.=\-"':\x20]|(?<![:=\x20])\x20(?![:=\x20]))"""
+PIECE = rf"(?s).{{0,4000}}{PIECE_END}|.{{1,4000}}\z|.+?(?:{PIECE_END}|\z)"
+
 KINDS = ("assign", "access", "hex", "model")
 SYMBOLS = 128
 SPAN = "array<struct<start:int,rank:int,end:int>>"
@@ -92,34 +99,51 @@ def find_secrets(docs: DataFrame, ratio: list[float], least_score: float = 8.0,
 
     ``ratio`` comes from ``train_models``. A null text is empty. One row per input row; other columns are left out.
     """
-    return _scanned(docs, ratio, least_score, text_column).select(F.col("row")[id_column].alias(id_column), "spans")
+    moved = lambda piece: F.transform(piece["spans"], lambda span: F.struct(*[(span[name] + (0 if name == "rank" else piece["at"])).alias(name) for name in ("start", "rank", "end")]))
+    return _scanned(docs, ratio, least_score, text_column).select(F.col("row")[id_column].alias(id_column), F.flatten(F.transform("pieces", moved)).alias("spans"))
+
+
+def pieces_of(text: Column) -> Column:
+    """``text`` in pieces that no match crosses, each with the position ``at`` which it starts."""
+    cut = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    add = lambda so_far, piece: F.struct((so_far["at"] + F.length(piece)).alias("at"), F.concat(so_far["starts"], F.array(so_far["at"])).alias("starts"))
+    return F.arrays_zip(F.aggregate(cut, start, add, lambda end: end["starts"]).alias("at"), cut.alias("text"))
 
 
 def _scanned(docs: DataFrame, ratio: list[float], least_score: float, text_column: str) -> DataFrame:
-    """Every row of ``docs`` as ``row``, with its ``text`` and ``spans``."""
+    """Every row of ``docs`` as ``row``, with the ``pieces`` of its text, each with its ``spans``."""
     table = F.array(*[F.lit(x) for x in ratio])
-    docs = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    text = F.col("text")
-    rules = F.concat(spans(text, ASSIGN, "assign", (2, 12)), spans(text, ACCESS, "access"), spans(text, HEX, "hex"))
-    marked = docs.withColumn("by_rule", rules).withColumn("tokens", spans(text, TOKEN, "model"))
-    token = lambda span: F.substring(text, span["start"] + 1, span["end"] - span["start"])
-    score = lambda span: F.aggregate(pair_codes(token(span)), F.lit(0.0), lambda total, pair: total + F.get(F.col("table"), pair))
-    apart = lambda span: ~F.exists("by_rule", lambda rule: (rule["start"] < span["end"]) & (span["start"] < rule["end"]))
-    by_model = F.filter("tokens", lambda span: apart(span) & (score(span) >= least_score))
-    return marked.withColumn("table", F.when(F.size("tokens") > 0, table)).select("row", "text", F.sort_array(F.concat("by_rule", by_model)).alias("spans"))
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    docs = docs.select(F.struct("*").alias("row"), pieces_of(text).alias("pieces"), F.when(text.rlike(TOKEN), table).alias("table"))
+
+    def scan(piece: Column) -> Column:
+        text = piece["text"]
+        rules = F.concat(spans(text, ASSIGN, "assign", (2, 12)), spans(text, ACCESS, "access"), spans(text, HEX, "hex"))
+        token = lambda span: F.substring(text, span["start"] + 1, span["end"] - span["start"])
+        score = lambda span: F.aggregate(pair_codes(token(span)), F.lit(0.0), lambda total, pair: total + F.get(F.col("table"), pair))
+        apart = lambda found, span: ~F.exists(found["rules"], lambda rule: (rule["start"] < span["end"]) & (span["start"] < rule["end"]))
+        both = lambda found: F.sort_array(F.concat(found["rules"], F.filter(found["tokens"], lambda span: apart(found, span) & (score(span) >= least_score))))
+        found = F.array(F.struct(rules.alias("rules"), spans(text, TOKEN, "model").alias("tokens")))  # an array of one, to name it
+        return F.struct(piece["at"].alias("at"), text.alias("text"), F.get(F.transform(found, both), 0).alias("spans"))
+
+    return docs.select("row", F.transform("pieces", scan).alias("pieces"))
 
 
 def mask_secrets(docs: DataFrame, ratio: list[float], least_score: float = 8.0, text_column: str = "text", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in the text column replaced by ``mask``; overlapping spans get one mask."""
+    """``docs`` with every secret in the text column replaced by ``mask``; overlapping spans get one mask. A null text stays null."""
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
-    def add(so_far: Column, span: Column) -> Column:
-        before = F.substring("text", so_far["at"] + 1, span["start"] - so_far["at"])
-        fresh = F.struct(span["end"].alias("at"), F.concat(so_far["text"], before, F.lit(mask)).alias("text"))
-        return F.when(span["start"] >= so_far["at"], fresh).otherwise(F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), so_far["text"].alias("text")))
+    def masked(piece: Column) -> Column:
+        def add(so_far: Column, span: Column) -> Column:
+            before = F.substring(piece["text"], so_far["at"] + 1, span["start"] - so_far["at"])
+            fresh = F.struct(span["end"].alias("at"), F.concat(so_far["text"], before, F.lit(mask)).alias("text"))
+            return F.when(span["start"] >= so_far["at"], fresh).otherwise(F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), so_far["text"].alias("text")))
+
+        rest = lambda end: F.concat(end["text"], F.substring(piece["text"], end["at"] + 1, F.length(piece["text"])))
+        return F.when(F.size(piece["spans"]) > 0, F.aggregate(piece["spans"], begin, add, rest)).otherwise(piece["text"])
 
-    masked = F.aggregate("spans", begin, add, lambda end: F.concat(end["text"], F.substring("text", end["at"] + 1, F.length("text"))))
-    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("row")[text_column])
+    text = F.when(F.col("row")[text_column].isNotNull(), F.array_join(F.transform("pieces", masked), ""))
     return _scanned(docs, ratio, least_score, text_column).select(F.col("row").withField(text_column, text).alias("row")).select("row.*")
 
 
