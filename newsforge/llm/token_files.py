@@ -20,16 +20,18 @@ from newsforge.llm.piece_codes import BLOCK_BYTES, as_bytes, library_codes
 from newsforge.llm.rolling import text_blocks
 
 SHARD_IDS = 1 << 20
+#: Pairs are first counted in so many cells by hash, which rules most rare ones out.
+CELL_BITS = 18
 SHARD_SCHEMA = "part int, shard int, doc_ids array<long>, sizes array<long>, n_ids long, n_letters long, rules binary, widths binary, symbols binary"
 
 
-def _frequent(codes: np.ndarray, n_symbols: int, least: int, room: int) -> tuple[np.ndarray, np.ndarray]:
+def _frequent(codes: np.ndarray, n_symbols: int, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Frequent pairs of which no symbol is the left one here and the right one there, so they cannot overlap."""
     ordered = np.sort(codes)
     edges = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, [len(ordered)]])
     counts = np.diff(edges)
     often = np.flatnonzero(counts >= least)
-    often = often[np.argsort(-counts[often], kind="stable")][:room]
+    often = often[np.argsort(-counts[often], kind="stable")]
     side: dict[int, int] = {}
     taken = []
     for code in ordered[edges[often]].tolist():
@@ -44,24 +46,34 @@ def _frequent(codes: np.ndarray, n_symbols: int, least: int, room: int) -> tuple
     return taken // n_symbols, taken % n_symbols
 
 
-def compress(ids: np.ndarray, n_letters: int, rounds: int = 8, least: int = 8, most_symbols: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
-    """Rules (pairs of symbols; rule i makes symbol ``n_letters + i``) and the remaining symbols."""
-    narrow = max(n_letters, most_symbols) <= 1 << 16  # a pair of symbols fits in 32 bits
-    symbols, rules = ids.astype(np.uint32 if narrow else np.int64), [np.zeros((0, 2), np.int64)]
-    made = n_letters
-    for _ in range(rounds):
-        if len(symbols) < 2 or made >= most_symbols:
-            break
-        codes = symbols[:-1] * symbols.dtype.type(made) + symbols[1:]
-        left, right = _frequent(codes, made, least, min(2048, most_symbols - made))
+def compress(ids: np.ndarray, n_letters: int, least: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """Rules (pairs of symbols; rule i makes symbol ``n_letters + i``) and the remaining symbols.
+
+    Goes on until no pair stands ``least`` times. Replacing makes no other pair more
+    frequent, so a pair once found rare is counted again only where a new symbol has
+    come into it.
+    """
+    symbols, rules, made = ids.astype(np.uint32), [np.zeros((0, 2), np.int64)], n_letters
+    open_ = np.ones(len(symbols), bool)  # places whose pair with the next symbol may be frequent
+    while True:
+        at = np.flatnonzero(open_[:-1])
+        number = np.uint32 if made <= 1 << 16 else np.uint64
+        codes = symbols[at].astype(number) * number(made) + symbols[at + 1]
+        cells = (codes.astype(np.uint32) * np.uint32(2654435769)) >> np.uint32(32 - CELL_BITS)
+        often = np.bincount(cells, minlength=1 << CELL_BITS)[cells] >= least
+        at, codes = at[often], codes[often]
+        left, right = _frequent(codes, made, least)
         if not len(left):
-            break
+            return np.concatenate(rules), symbols
+        open_[:] = False
+        open_[at] = True
         opens, closes = np.zeros(made, bool), np.zeros(made, bool)
         opens[left], closes[right] = True, True
-        at = np.flatnonzero(opens[symbols[:-1]] & closes[symbols[1:]])
-        chosen = (left * made + right).astype(codes.dtype)
-        rule = np.minimum(np.searchsorted(chosen, codes[at]), len(chosen) - 1)
-        real = chosen[rule] == codes[at]
+        paired = opens[symbols[at]] & closes[symbols[at + 1]]
+        at, codes = at[paired], codes[paired]
+        chosen = (left * made + right).astype(number)
+        rule = np.minimum(np.searchsorted(chosen, codes), len(chosen) - 1)
+        real = chosen[rule] == codes
         at, rule = at[real], rule[real]
         begins = np.flatnonzero(np.diff(at, prepend=-2) > 1)  # in a row of one repeated symbol, every other pair
         even = (at - np.repeat(at[begins], np.diff(begins, append=len(at)))) % 2 == 0
@@ -69,10 +81,11 @@ def compress(ids: np.ndarray, n_letters: int, rounds: int = 8, least: int = 8, m
         symbols[at] = made + rule
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols = symbols[keep]
+        symbols, open_ = symbols[keep], open_[keep]
+        new = np.flatnonzero(symbols >= made)
+        open_[new] = open_[np.maximum(new - 1, 0)] = True
         rules.append(np.stack([left, right], 1))
         made += len(left)
-    return np.concatenate(rules), symbols
 
 
 def widths(rules: np.ndarray, n_letters: int) -> np.ndarray:

@@ -195,6 +195,15 @@ def test_grammar_reads_from_any_place():
         assert token_files.expand(symbols, rules, widths, 6, start, stop).tolist() == ids[start:stop].tolist()
 
 
+@pytest.mark.parametrize("n_ids", [0, 1, 2, 60_000])
+def test_grammar_leaves_no_frequent_pair(n_ids):
+    ids = np.random.default_rng(1).zipf(1.3, n_ids).clip(max=70_000).astype(np.uint32)  # beyond 16 bits
+    rules, symbols = token_files.compress(ids, 70_001)
+    pairs = Counter((a, b) for a, b in zip(symbols.tolist(), symbols[1:].tolist()) if a != b)
+    assert max(pairs.values(), default=0) < 8
+    assert token_files.expand(symbols, rules, token_files.widths(rules, 70_001), 70_001).tolist() == ids.tolist()
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_and_automaton_equal_the_library(name):
     chance, library = random.Random(1), load_tokenizer(tokenizer(name))
