@@ -2,14 +2,14 @@
 
 A token sequence is what the merge rules produce exactly if each two neighbours
 in it are, so an automaton whose state is the token last read accepts the
-encodings and nothing else. The merges build it one after another: merge
-(u, v) -> w adds a gadget that takes away the arc from u to v, lets w be entered
-wherever u was, and lets w go on wherever v did. Whether the finished automaton
-has an arc between two tokens follows from their gadgets, newest first; the
-answer is kept in a transition table the first time a word needs it.
+encodings and nothing else. It is compiled before the first text is read: single
+characters may follow each other freely, and each merge (u, v) -> w in turn adds a
+gadget, which lets w go on wherever v does, takes the arc from u to v away, and
+lets w be entered wherever u is.
 
 Every beginning of a word has one encoding, so reading a word needs one state
-per character.
+per character. Tokens that end at a character are found by string matching, and
+the transition table says which of them the state before it goes on with.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import json
 import re
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -25,85 +26,79 @@ from pyspark.sql import DataFrame, functions as F
 from newsforge.llm.kept import kept
 from newsforge.llm.piece_codes import BLOCK_BYTES, PLAIN, PieceCodes, as_bytes, joined, load_tokenizer, plain_writer, words
 
-#: States after so many characters of a word are kept for other words that begin alike.
-SHARED_CHARACTERS = 5
+#: Stands for a word's end while its tokens are matched; no token holds it.
+END = "\U0010ffff"
+
+
+def compile_table(n_tokens: int, letters: list[int], merges: list[tuple[int, int, int]], ends: set[int]) -> tuple[list[int], np.ndarray]:
+    """Each token's state (-1: none) and the transition table, a bit for each state and token.
+
+    ``merges`` are (left, right, merged) in order. Tokens in ``ends`` close a word and
+    so have no state. Eight states share a row of the table: both steps of a gadget
+    then copy whole rows or columns.
+    """
+    states, n_states = [-1] * n_tokens, 0
+    for token in [*letters, *(merged for _, _, merged in merges)]:
+        if token not in ends:
+            if states[token] >= 0:
+                raise ValueError("two merges make the same token")
+            states[token], n_states = n_states, n_states + 1
+    table = np.zeros((n_states // 8 + 1, n_tokens), np.uint8)
+    for token in letters:
+        if (state := states[token]) >= 0:
+            table[state >> 3, letters] |= np.uint8(1 << (state & 7))
+    one, built = np.uint8(1), max((states[token] for token in letters), default=0) // 8 + 1
+    for left, right, merged in merges:
+        state, after = states[merged], states[right]
+        if state >= 0:
+            built = (state >> 3) + 1
+            table[state >> 3] |= (table[after >> 3] >> np.uint8(after & 7) & one) << np.uint8(state & 7)
+        before = states[left]
+        table[before >> 3, right] &= np.uint8(255 - (1 << (before & 7)))
+        table[:built, merged] = table[:built, left]
+    return states, table
 
 
 class MergeAutomaton:
-    """Tokens are states; ``goes_on`` is the transition table."""
-
-    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str = "", room: int = 300_000):
-        self.ids, self.word_end, self.room = vocabulary, word_end, room
-        self.longest = max(map(len, vocabulary), default=0)
-        self.removed: dict[tuple[int, int], int] = {}  # arcs taken away, with the merge that did
-        self.gadgets: dict[int, tuple[int, int, int]] = {}  # merged tokens: the merge, its left and right token
-        for merge, (left, right) in enumerate(merges):
-            u, v = vocabulary[left], vocabulary[right]
-            self.removed[u, v] = merge
-            self.gadgets[vocabulary[left + right]] = merge, u, v
-        self.table: dict[int, bool] = {}  # by state and token in one number
-        self.beginnings: dict[str, tuple[int, int]] = {}  # states that many words pass through
-
-    def goes_on(self, state: int, token: int) -> bool:
-        """Whether ``token`` may follow ``state``."""
-        found = self.table.get(state << 32 | token)
-        if found is None:
-            if len(self.table) >= self.room:
-                self.table.clear()
-            found = self.table[state << 32 | token] = self._arc(state, token)
-        return found
-
-    def _arc(self, state: int, token: int) -> bool:
-        letter = -1, 0, 0
-        built = len(self.removed)  # merges that count so far
-        while self.removed.get((state, token), built) >= built:
-            last, next_ = self.gadgets.get(state, letter), self.gadgets.get(token, letter)
-            if last[0] > next_[0]:
-                built, state = last[0], last[2]
-            elif next_[0] >= 0:
-                built, token = next_[0] + 1, next_[1]  # of two equal merges the left one comes first
-            else:
-                return True
-        return False
-
-    def _read(self, text: str, states: list[tuple[int, int]], end: int, stop: int) -> tuple[int, int]:
-        """The state after character ``end``, which with a word's closing mark ends at ``stop``."""
-        token_of, known = self.ids.get, self.table.get
-        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-            token = token_of(text[start:stop])
-            if token is None:
-                continue
-            if start == 0:
-                return token, 0
-            state = states[start][0]
-            may = known(state << 32 | token)
-            if may or may is None and self.goes_on(state, token):
-                return token, start
-        raise ValueError(f"no token ends {text[:stop]!r}")
+    """The compiled automaton of a vocabulary and its merges."""
+
+    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str = ""):
+        self.ids, self.word_end = vocabulary, word_end
+        ends = {token for text, token in vocabulary.items() if word_end and text.endswith(word_end)}
+        rules = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in merges]
+        letters = sorted(set(vocabulary.values()) - {merged for _, _, merged in rules})
+        states, table = compile_table(max(vocabulary.values()) + 1, letters, rules, ends)
+        rows = [memoryview(row) for row in table]
+        #: By token: the table's row and bit of its state.
+        self.arcs = [(rows[state >> 3], 1 << (state & 7)) if state >= 0 else None for state in states]
+        self.tokens = ahocorasick.Automaton()
+        for text, token in vocabulary.items():
+            text = text[: -len(word_end)] + END if token in ends else text
+            self.tokens.add_word(text, (token, len(text)))
+        self.tokens.make_automaton()
 
     def encode(self, word: str) -> list[int]:
         """Ids of one pre-split word. Characters that the vocabulary lacks are left out."""
-        word = [c for c in word if c in self.ids]
-        if not word:
+        text = "".join(c for c in word if c in self.ids)
+        if not text:
             return []
-        word[-1] += self.word_end
-        size, text = len(word), "".join(word)
-        if len(self.beginnings) >= self.room:
-            self.beginnings.clear()
-        states: list[tuple[int, int]] = [(-1, 0)]  # after so many characters: the token read last, and where it began
-        for end in range(1, size):
-            if end > SHARED_CHARACTERS:
-                states.append(self._read(text, states, end, end))
+        if self.word_end:
+            text += END
+        arcs = self.arcs
+        read: list[tuple[int, int] | None] = [None] * (len(text) + 1)  # after so many characters: the token read last, and where it began
+        for last, (token, size) in self.tokens.iter(text):
+            end = last + 1
+            if read[end]:
                 continue
-            beginning = text[:end]
-            state = self.beginnings.get(beginning)
-            if state is None:
-                state = self.beginnings[beginning] = self._read(text, states, end, end)
-            states.append(state)
-        states.append(self._read(text, states, size, len(text)))
-        path, at = [], size
+            start = end - size
+            if start:
+                row, bit = arcs[read[start][0]]
+                if not row[token] & bit:
+                    continue
+            read[end] = token, start
+        path, at = [], len(text)
         while at:
-            token, at = states[at]
+            token, at = read[at]
             path.append(token)
         return path[::-1]
 

@@ -218,6 +218,38 @@ def test_pieces_and_automaton_equal_the_library(name):
         assert automaton.decode(list(map(as_bytes, expected))) == [library.decode(ids, skip_special_tokens=False).encode() for ids in expected]
 
 
+def merged_by_rules(word: list[str], merges: list[tuple[str, str]]) -> list[str]:
+    """The merge rules applied one after another, each from left to right."""
+    for left, right in merges:
+        at = 0
+        while at < len(word) - 1:
+            if (word[at], word[at + 1]) == (left, right):
+                word[at : at + 2] = [left + right]
+            at += 1
+    return word
+
+
+@pytest.mark.parametrize("word_end", ["", "</w>"])
+def test_automaton_equals_its_merge_rules(word_end):
+    chance = random.Random(3)
+    for _ in range(40):
+        tokens, merges = [*"abc", *(letter + word_end for letter in "abc" if word_end)], []
+        while len(merges) < 25:
+            left, right = chance.choice(tokens), chance.choice(tokens)
+            if left + right not in tokens and not (word_end and left.endswith(word_end)):
+                merges.append((left, right))
+                tokens.append(left + right)
+        # Rules of a trained vocabulary make every token from its own text; others are left out.
+        spelled = lambda token: [*token.removesuffix(word_end)[:-1], token.removesuffix(word_end)[-1] + word_end] if word_end and token.endswith(word_end) else [*token]
+        while useless := [rule for rule in merges if merged_by_rules(spelled("".join(rule)), merges) != ["".join(rule)]]:
+            merges = [rule for rule in merges if rule != useless[0] and useless[0][0] + useless[0][1] not in rule]
+        tokens = [token for token in tokens if len(spelled(token)) == 1 or any(token == "".join(rule) for rule in merges)]
+        automaton = merge_automaton.MergeAutomaton({token: i for i, token in enumerate(tokens)}, merges, word_end)
+        for _ in range(60):
+            word = "".join(chance.choice("abc") for _ in range(chance.randrange(1, 14)))
+            assert [tokens[i] for i in automaton.encode(word)] == merged_by_rules([*word[:-1], word[-1] + word_end], merges)
+
+
 def test_packing_fills_sequences(docs):
     pieces = packing.cut_tokens(docs, tokenizer("byte_bpe_50k.json"), end_id=2, capacity=256).drop("ids").cache()
     rows = packing.pack(pieces, capacity=256).collect()
