@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from newsforge.functions import dates as D
 from newsforge.functions import text as T
 from newsforge.functions.select import blocks, nodes
-from newsforge.operators import history, reports, turnover
+from newsforge.operators import changes, history, recovered, reports, turnover
 from newsforge.operators.accounting import crawl_accounting as account_crawls
 from newsforge.operators.attempts import settle_attempts as settle_log
 from newsforge.operators.extract import article_pages, keep_settled
@@ -48,6 +48,7 @@ from newsforge.profiles import (
 from newsforge.sinks.feed import read_feed, write_feed as write_json_feed
 from newsforge.sources import pages as P
 from newsforge.sources.tables import CrawlTables, configure, read_table
+from newsforge.streaming.alerts import AlertStream
 from newsforge.streaming.news_stream import STREAM_SITES, NewsStream, fetch_log_stream
 
 # Sites whose listing pages are chained (a missing page ends the walk).
@@ -636,6 +637,16 @@ def resumed_news(spark, folder):
     return ResumedJob.joining(news_job(spark, folder)).news()
 
 
+def recovered_news(spark, folder):
+    """Records of cards whose article never came, from the capture of another crawl that is nearest in time."""
+    return recovered.recovered_news(news_job(spark, folder))
+
+
+def news_changes(spark, folder):
+    """The records that each day's newly landed captures added, changed or removed."""
+    return changes.news_changes(news_job(spark, folder))
+
+
 def news_history(spark, folder):
     """Every version of every article over all crawls, with the time span in which it was current."""
     return history.news_history(_outcomes(spark, folder), _table(spark, folder, "crawl_runs"))
@@ -669,6 +680,13 @@ def extract_stream(spark, folder):
     return stream.news(spark)
 
 
+def news_alerts(spark, folder):
+    """One alert for each article, the first time a listing page shows it, from the fetch log as a stream."""
+    stream = AlertStream(CrawlTables.load(spark, folder), os.path.join(checkpoint_dir(spark), f"alerts-{uuid.uuid4().hex}"))
+    stream.start(fetch_log_stream(spark, f"{folder}/fetch_log.parquet")).awaitTermination()
+    return stream.alerts(spark)
+
+
 def prefer_link(spark, folder):
     """ifad card links, English preferred."""
     return _cards(spark, folder, "ifad").select("attempt_id", "pos", _card("href"))

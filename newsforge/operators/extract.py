@@ -104,7 +104,7 @@ def extract_captures(tables: CrawlTables, profiles: list[SiteProfile], with_mark
     ok = is_ok(F.col("status"))
     log = tables.fetch_log.where(F.col("site").isin(*sites)).select(
         "attempt_id", "crawl_id", "site", "request_url", "method", "form_body", "variant", "attempt", ok.alias("ok"),
-        "fetched_at", "final_url", "referer", F.when(ok, F.col("body")).alias("body"),
+        "fetched_at", "landed_at", "final_url", "referer", F.when(ok, F.col("body")).alias("body"),
     )
     match_url = F.when(F.col("site").isin(*next_sites), F.substring_index("request_url", "?", 1)).otherwise(
         F.col("request_url")
@@ -145,7 +145,7 @@ def extract_captures(tables: CrawlTables, profiles: list[SiteProfile], with_mark
     next_href = _by_site(profiles, lambda p: first(nodes(F.col("xml"), p.next_link)) if p.next_link else None, "string")
     cols = [
         "attempt_id", "crawl_id", "site", "request_url", "method", "form_body", "variant", "attempt", "ok",
-        "fetched_at", "final_url", "referer", "page_url", "is_listing", "plan_section", "plan_page_seq",
+        "fetched_at", "landed_at", "final_url", "referer", "page_url", "is_listing", "plan_section", "plan_page_seq",
         F.when(F.col("is_listing"), cards).alias("cards"),
         F.when(F.col("is_listing"), first(nodes(F.col("xml"), "//base/@href"))).alias("base_href"),
         F.when(F.col("is_listing"), next_href).alias("next_href"),

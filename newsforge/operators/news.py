@@ -322,9 +322,10 @@ class NewsJob:
         )
         reason = F.coalesce(F.col("listing_reason"), article_reason)
         stage = F.when(F.col("listing_reason").isNotNull(), "listing").when(article_reason.isNotNull(), "article")
-        return self._records(joined).withColumn("reason", reason).withColumn("stage", stage).drop("article", "card")
+        return self.records(joined).withColumn("reason", reason).withColumn("stage", stage).drop("article", "card")
 
-    def _records(self, df: DataFrame) -> DataFrame:
+    def records(self, df: DataFrame) -> DataFrame:
+        """Record fields of cards joined to their article, by each site's rules."""
         p = self.profiles
         detail = F.col("article.detail")
         issue_time = _per_site(
@@ -399,9 +400,12 @@ class NewsJob:
 
     def aborting(self) -> "NewsJob":
         """The same run with ``on_error="abort_page"``, on the captures extracted already."""
-        job = NewsJob(self.tables, self.profiles, "abort_page")
-        job._captures = self.captures()
-        return job
+        return NewsJob(self.tables, self.profiles, "abort_page").on_captures(self.captures())
+
+    def on_captures(self, captures: DataFrame) -> "NewsJob":
+        """This run, on captures that were extracted before."""
+        self._captures = captures
+        return self
 
     def rejects(self) -> DataFrame:
         return self.rejects_of(self.stored_outcomes())
