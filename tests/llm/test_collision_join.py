@@ -57,3 +57,17 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     found = sorted(map(str, (tuple(r) for r in collision_join.near_duplicates(docs).collect())))
     assert found == sorted(map(str, [(4, 2, 4, True), (4, 2, 4, True), (None, 2, 4, False), (None, 0, None, True)]))
     assert collision_join.near_duplicates(docs.where(F.lit(False))).collect() == []
+
+
+def test_sets_with_little_in_common_are_hardly_compared(spark, monkeypatch):
+    """Made-up documents that share a tenth of their shingles do not fill each other's posting lists."""
+    chance = random.Random(3)
+    phrase = " ".join(f"common{i}" for i in range(20))
+    rows = [(i, f"{phrase} " + " ".join(str(chance.randrange(10**9)) for _ in range(80))) for i in range(600)]
+    posted = []
+    join_groups = collision_join.join_groups
+    monkeypatch.setattr(collision_join, "join_groups", lambda members, *more, **options: posted.append(members) or join_groups(members, *more, **options))
+    found = collision_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("kept").count() == 600
+    pairs = posted[0].groupBy("group").count().select(F.sum(F.expr("count * (count - 1) / 2"))).first()[0]
+    assert pairs < 600 * 599 / 2 / 4
