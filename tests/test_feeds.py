@@ -13,7 +13,7 @@ from newsforge.operators.news import NEWS_COLUMNS, NewsJob
 from newsforge.operators.recovered import nearest_captures, recovered_news
 from newsforge.profiles import profiles
 from newsforge.sources.tables import CRAWL_RUNS_SCHEMA, FETCH_LOG_SCHEMA, LISTING_PLANS_SCHEMA, ROBOTS_RULES_SCHEMA, SITE_DOMAINS_SCHEMA, CrawlTables
-from newsforge.streaming.alerts import AlertStream
+from newsforge.streaming.alerts import AlertStream, first_sights
 from newsforge.streaming.news_stream import fetch_log_stream
 
 START = dt.datetime(2020, 10, 1, 12, 0)
@@ -119,3 +119,17 @@ def test_each_article_is_alerted_to_once_whatever_the_batches(spark, tables, tmp
     # A batch that is run again after a stop writes the same alerts to the same place.
     stream.process_batch(spark.createDataFrame(LOG, FETCH_LOG_SCHEMA), 0)
     assert stream.alerts(spark).count() == 3
+
+
+def test_alerts_read_each_card_once(tables):
+    plan = first_sights(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "xpath" not in plan.lower() and "repair" not in plan
+
+
+def test_small_files_share_a_batch(spark, tables, tmp_path):
+    tables.fetch_log.repartition(3, "attempt_id").write.parquet(str(tmp_path / "log"))
+    sizes = []
+    source = fetch_log_stream(spark, str(tmp_path / "log"), files_per_batch=None)
+    writer = source.writeStream.foreachBatch(lambda batch, number: sizes.append(batch.count())).option("checkpointLocation", str(tmp_path / "state"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [tables.fetch_log.count()]
