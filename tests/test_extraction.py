@@ -103,3 +103,21 @@ def test_tree_of_misnested_empty_and_prefixed_tags():
     assert shown("<div/>text<p>more") == "<div>text<p>more</p></div>"
     assert shown("<svg><path/>t</svg>u") == "<svg><path></path>t</svg>u"
     assert shown("a<o:p></o:p>b") == "a<o_p></o_p>b"
+
+
+def test_parsing_is_dealt_to_small_tasks(spark):
+    from newsforge.operators.stages import spread
+
+    assert spread(spark.range(0, 100, 1, 10), "id").rdd.getNumPartitions() == 80
+    assert spread(spark.range(0, 100, 1, 1), "id").rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_each_field_of_a_card_is_selected_once(spark):
+    from newsforge.profiles import PROFILES, Listing
+
+    # The path of the cards, and those of title, date, link and abstract.
+    assert str(PROFILES["fao"].cards(Listing(F.col("xml"), F.lit(None)))).count("xpath(") == 5
+
+
+def test_python_workers_get_small_batches_of_pages(spark):
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 500
