@@ -1,12 +1,14 @@
 """HTML repair and node selection on small hand-written pages."""
 
+import gc
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsforge.functions.repair import repair_html
-from newsforge.functions.select import blocks, card_nodes, fragments, nodes, repair_column, strip_positions
-from newsforge.profiles import UNIDO_BODY, prefer_link
+from newsforge.functions.select import FirstNode, blocks, card_nodes, first_nodes, fragments, nodes, repair_column, strip_positions
+from newsforge.profiles import PROFILES, UNIDO_BODY, Listing, prefer_link
 
 
 def _xml(spark, html):
@@ -115,9 +117,38 @@ def test_parsing_is_dealt_to_small_tasks(spark):
 def test_each_field_of_a_card_is_selected_once(spark):
     from newsforge.profiles import PROFILES, Listing
 
-    # The path of the cards, and those of title, date, link and abstract.
-    assert str(PROFILES["fao"].cards(Listing(F.col("xml"), F.lit(None)))).count("xpath(") == 5
+    # One parse of the page for its cards, and one of each card for its title, date, link and abstract.
+    shown = str(PROFILES["fao"].cards(Listing(F.col("xml"), F.lit(None))))
+    assert (shown.count("xpath("), shown.count("xpath_string(")) == (1, 1)
 
 
 def test_python_workers_get_small_batches_of_pages(spark):
     assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 500
+
+
+def test_first_nodes_tell_empty_from_missing(spark):
+    html = '<div class="c">é<a href="" title="a&amp;b">中 <b>x</b></a></div><div class="c"><i href="n"> </i></div>'
+    wanted = {"href": FirstNode("./a/@href"), "title": FirstNode("./a/@title"), "text": FirstNode("./a/text()"), "all": FirstNode(".//text()")}
+    cards = _xml(spark, html).select(F.explode(fragments(F.col("xml"), '//div[@class="c"]')).alias("f"))
+    found = cards.select(first_nodes(F.col("f"), wanted).alias("n")).select("n.*").collect()
+    assert [tuple(r) for r in found] == [("", "a&b", "中 ", "é"), (None, None, None, " ")]
+
+
+@pytest.mark.parametrize("site", ["adb", "aiib", "apec", "fao", "oecd", "wipo", "wmo", "unwto", "youthenvoy"])
+def test_a_card_is_parsed_once_for_all_its_fields(spark, site):
+    page = Listing(xml=F.col("xml"), section=F.lit("news"))
+    shown = str(PROFILES[site].cards(page))
+    lists = {"aiib": 2, "apec": 3}.get(site, 1)
+    assert (shown.count("xpath("), shown.count("xpath_string(")) == (lists, lists)
+
+
+def test_repaired_page_leaves_no_garbage():
+    page = "<div><p>a<b>b<div>c</b>d</div><table><tr><td>e</table></div>" * 20
+    repair_html(page)
+    gc.collect()
+    gc.disable()
+    try:
+        repair_html(page)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
