@@ -2,12 +2,15 @@
 
 import gc
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from newsforge.functions.repair import repair_html
-from newsforge.functions.select import FirstNode, blocks, card_nodes, first_nodes, fragments, nodes, repair_column, strip_positions
+from newsforge.functions.select import FirstNode, blocks, card_nodes, descendants, first_nodes, fragments, nodes, repair_column, strip_positions
 from newsforge.profiles import PROFILES, UNIDO_BODY, Listing, prefer_link
 
 
@@ -142,6 +145,27 @@ def test_a_card_is_parsed_once_for_all_its_fields(spark, site):
     assert (shown.count("xpath("), shown.count("xpath_string(")) == (lists, lists)
 
 
+@pytest.mark.parametrize("path", ['//div[@class="a"]//p', '//div[@class="a"]//div[@class="a b"]//p', "//p", "//b//i", '//div[@class="n.a"]//p'])
+def test_blocks_below_an_element_are_found_without_parsing(spark, path):
+    html = (
+        '<p>0</p><div id="x" class="a">é<p>1</p><div class="a" title="&gt; class=&quot;a&quot;"><p class="p">2 <b>3<i>4</i></b></p>'
+        '<div class="a b"><p></p><p>5</p></div></div><pre>6</pre></div><div class="b"><p>7</p></div>'
+    )
+    assert "xpath" not in str(blocks(F.col("xml"), path))
+    parsed = F.xpath(F.col("xml"), F.lit(path + "/@_p"))
+    found = F.transform(descendants(F.col("xml"), path), lambda f: F.regexp_extract(f, '_p="([^"]*)"', 1))
+    row = _xml(spark, html).select(found.alias("found"), parsed.alias("parsed")).first()
+    assert row.found == row.parsed
+
+
+def test_repair_runs_where_the_package_is_not_installed(spark, tmp_path):
+    (tmp_path / "repair").write_bytes(cloudpickle.dumps(repair_html))
+    run = "import pickle; print(pickle.load(open('repair', 'rb'))('<p>a'))"
+    env = {"PYTHONPATH": ":".join(p for p in sys.path if "pyspark" in p or "site-packages" in p)}
+    shown = subprocess.run([sys.executable, "-c", run], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert shown.stdout.strip() == repair_html("<p>a"), shown.stderr
+
+
 def test_repaired_page_leaves_no_garbage():
     page = "<div><p>a<b>b<div>c</b>d</div><table><tr><td>e</table></div>" * 20
     repair_html(page)
