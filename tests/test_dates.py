@@ -93,3 +93,9 @@ def test_expand_month_is_case_sensitive(spark):
 )
 def test_to_issue_date(spark, value, expected):
     assert one(spark, D.to_issue_date, value) == expected
+
+
+def test_capitalize(spark):
+    words = ["oct", "OCT", "o", "", "éTÉ", "mAï", "a-B"]
+    rows = spark.createDataFrame([(w,) for w in words], "w string").select(D.capitalize(F.col("w"))).collect()
+    assert [r[0] for r in rows] == ["Oct", "Oct", "O", "", "Été", "Maï", "A-b"]

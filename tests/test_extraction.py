@@ -176,3 +176,30 @@ def test_repaired_page_leaves_no_garbage():
         assert gc.collect() == 0
     finally:
         gc.enable()
+
+
+@pytest.mark.parametrize(
+    "path",
+    ['.//h3/a/text()', './/h3[@class="t"]/a/@href', "./h3/a/text()", './/div[contains(@class, "b")]//p//text()', ".//p/text()", "./a/@href"],
+)
+def test_plain_cards_give_the_nodes_that_xpath_selects(spark, path):
+    cards = [
+        '<h3 class="t"><a href="/1">one</a></h3><div class="a b"><p><i>x</i>y</p></div>',
+        '<h3> <b>0</b><a>none</a></h3><h3 class="t"><a href="/2">two &amp; more</a></h3><p><b>b</b>p</p>',
+        '<div class="b"><div></div><span></span></div><p>outside</p><a title="href=" href="/3?a&amp;b">three</a>',
+        '<a href="">empty</a><div class="b"><!-- c --><p></p><p>second</p></div><h3><i></i><a href="/4">four</a></h3>',
+        '<a>bare</a><a href="/5">five</a><h3 class="u"><a href="/no">no</a></h3><h3 class="t"><a>x</a><a href="/6">six</a></h3>',
+    ]
+    html = "".join(f'<section class="card">{card}</section>' for card in cards)
+    frags = _xml(spark, html).select(F.explode(fragments(F.col("xml"), '//section[@class="card"]')).alias("f"))
+    rows = frags.select(F.get(card_nodes(F.col("f"), path), 0).alias("parsed"), first_nodes(F.col("f"), {"n": FirstNode(path)})["n"].alias("read"))
+    found = rows.collect()
+    assert len(found) == len(cards) and any(r.read for r in found)
+    assert [r.read for r in found] == [r.parsed for r in found]
+
+
+def test_a_plain_card_is_read_without_parsing(spark):
+    # Made-up markup that is not well-formed: XPath would fail on it.
+    card = '<li _p="0,0"><h3 _p="0,0"><a _p="0,0" href="/x">title</a></h3>'
+    wanted = {"title": FirstNode(".//h3/a/text()"), "href": FirstNode(".//h3/a/@href")}
+    assert tuple(spark.range(1).select(first_nodes(F.lit(card), wanted).alias("n")).select("n.*").first()) == ("title", "/x")
